@@ -1,0 +1,40 @@
+"""An upsert table kept as a log of per-batch changes.
+
+Each micro-batch writes the rows whose values changed into its own folder,
+``batch_id=<n>``, replacing whatever an earlier attempt of the same batch
+wrote, so a batch replayed after a restart leaves the table as one clean run
+would. The current table is the newest row of each key across the log.
+Writes cost only the changed rows; the read resolves versions with one
+aggregation on the key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
+
+
+def write_batch(changes: DataFrame, log_path: str, batch_id: int) -> None:
+    """Write one batch's changed rows, replacing an earlier attempt of the same batch."""
+    changes.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch_id={batch_id}")
+
+
+def read_log(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
+    """Every logged version with its batch id; empty when nothing has been written yet."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), False)])
+    try:
+        return spark.read.schema(full).parquet(log_path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
+def current(log: DataFrame, keys: Sequence[str], values: Sequence[str], before_batch: int | None = None) -> DataFrame:
+    """The newest version of each key (optionally among batches before ``before_batch``)."""
+    if before_batch is not None:
+        log = log.where(F.col("batch_id") < before_batch)
+    latest = F.max_by(F.struct(*values), F.col("batch_id"))
+    return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
