@@ -6,25 +6,28 @@ total. The fit has the form raked = pop × f(area) × g(group), so the state
 of the iteration is the group factor g alone: each area's factor follows
 from g by f = target / Σ pop × g over the area's cells.
 
-The cells are hash-partitioned by area once and checkpointed, so the area
-sums of every round are computed inside the partitions, with no shuffle.
-Each round is one Spark job whose only shuffle carries one partial sum per
-group and task. Its result, the new g, is bounded by the number of control
-groups and comes back to the driver, which also receives the largest margin
-error of the previous state; the loop stops when that error is small.
+The cells are hash-partitioned by area and sorted once, then persisted; a
+persisted table keeps its partitioning, so the area sums of every round are
+computed inside the partitions, with no shuffle. Each round is one Spark
+job whose only shuffle carries one partial sum per group and task. Its
+result, the new g, is bounded by the number of control groups and comes
+back to the driver as literals, which also receives the largest margin error
+of the previous state; the loop stops when that error is small. Every round
+plans the same persisted cells with new literals, so the lineage does not
+grow with the rounds, and a lost cache partition is rebuilt from the inputs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smallarea.functions.values import ratio
 from smallarea.operators.projection import GROUP
 from smallarea.operators.relational import bounded_broadcast
-from smallarea.session import checkpoint_dir
 
 # Most control groups the factors are carried for as literals; control tables hold regions × bands × sexes.
 MAX_GROUPS = 100_000
@@ -45,6 +48,7 @@ def raking_cells(prepared: DataFrame, control: DataFrame, population: DataFrame)
         prepared.where(F.col("pop") > 0)
         .join(controls, GROUP)
         .join(targets.where(F.col("target") > 0), "area_id")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     kept_groups = cells.select(*GROUP, "control_pop").distinct()
     region_control = bounded_broadcast(kept_groups.groupBy("region").agg(F.sum("control_pop").alias("region_control")))
@@ -74,6 +78,11 @@ class RakeResult:
     fitted: DataFrame
     rounds: int
     max_error: float
+    cells: DataFrame
+
+    def release(self) -> None:
+        """Drop the persisted cells once the raked result has been written."""
+        self.cells.unpersist()
 
     @property
     def raked(self) -> DataFrame:
@@ -86,8 +95,7 @@ def rake(cells: DataFrame, tolerance: float = 1e-10, max_rounds: int = 500) -> R
     ``max_error`` is the largest relative error left on the area targets;
     the group controls are met exactly by the last rescaling.
     """
-    checkpoint_dir(cells.sparkSession)
-    stable = cells.repartition("area_id").sortWithinPartitions("area_id").checkpoint()
+    stable = cells.repartition("area_id").sortWithinPartitions("area_id").persist(StorageLevel.MEMORY_AND_DISK)
     groups = stable.select("group_key").distinct().limit(MAX_GROUPS + 1).collect()
     if len(groups) > MAX_GROUPS:
         raise ValueError(f"raking supports at most {MAX_GROUPS} control groups")
@@ -126,7 +134,7 @@ def rake(cells: DataFrame, tolerance: float = 1e-10, max_rounds: int = 500) -> R
         rounds += 1
     last_f = area_factor(g_prev if g_prev is not None else g)
     fitted = stable.withColumn("raked_pop", F.col("pop") * last_f * factor(g))
-    return RakeResult(fitted, rounds, error)
+    return RakeResult(fitted, rounds, error, stable)
 
 
 def margin_errors(fitted: DataFrame) -> DataFrame:

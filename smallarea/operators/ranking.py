@@ -81,11 +81,11 @@ def largest_remainder(df: DataFrame, group_cols: Sequence[str], value: str, tie_
     whatever order the partitions are summed in.
     """
     base = df.withColumn("_floor", F.floor(value).cast("bigint")).withColumn("_frac", F.col(value) - F.col("_floor"))
+    ranked = ordered_positions(base, group_cols, [F.col("_frac").desc(), F.col(tie_key).asc()])
     exact_sum = F.sum(F.col(value).cast(EXACT_SUM_TYPE))
-    targets = base.groupBy(*group_cols).agg(
+    targets = ranked.groupBy(*group_cols).agg(
         (F.floor(exact_sum + F.lit(0.5)).cast("bigint") - F.sum("_floor")).alias("_extra")
     )
-    ranked = ordered_positions(base, group_cols, [F.col("_frac").desc(), F.col(tie_key).asc()])
     with_extra = ranked.join(bounded_broadcast(targets), list(group_cols))
     units = F.when(F.col("position") <= F.col("_extra"), F.lit(1)).otherwise(F.lit(0))
     return with_extra.withColumn(out, F.col("_floor") + units).drop("_floor", "_frac", "_extra", "position", "group_size")

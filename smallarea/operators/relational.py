@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +29,15 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str = "input")
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The size is checked with a limited count, so a side that outgrows the bound
-    falls back to a shuffle join instead of filling executor memory.
+    The size is checked with a limited count, so a side that outgrows the
+    bound falls back to a shuffle join instead of filling executor memory.
+    A side that passes is kept cached, so the join reads the rows the check
+    computed instead of computing them again.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
     return df
 
 
