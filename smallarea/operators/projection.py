@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from smallarea.functions.ages import AGE_BANDS, age_label_band, band_names, parse_age
 from smallarea.functions.values import ratio, recode
-from smallarea.operators.relational import bounded_broadcast
+from smallarea.operators.relational import bounded_broadcast, drop_nulls
 
 GROUP = ["region", "age_band", "sex"]
 PROJECTION_KEYS = ["year", "region_name", "age_band", "sex"]
@@ -45,7 +45,7 @@ def normalize_projection(
     """
     names = band_names(bands)
     return (
-        projection.dropna(subset=["year", "region_name", "age_label", "sex", "pop"])
+        drop_nulls(projection, ["year", "region_name", "age_label", "sex", "pop"])
         .withColumn("sex", recode("sex", sex_recode))
         .where(F.col("sex").isin(*sexes))
         .withColumn("age_band", age_label_band("age_label", bands))
@@ -68,7 +68,7 @@ def prepare_base(base: DataFrame, regions: DataFrame, sexes: Sequence[str] = SEX
     """
     lookup = bounded_broadcast(in_scope_regions(regions).select(F.col("region_code"), "region"))
     return (
-        base.dropna(subset=["area_id", "age_band", "sex", "pop"])
+        drop_nulls(base, ["area_id", "age_band", "sex", "pop"])
         .where(F.col("sex").isin(*sexes))
         .withColumn("region_code", F.substring("area_id", 1, prefix_length))
         .join(lookup, "region_code")

@@ -26,6 +26,19 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str = "input")
     return df
 
 
+def drop_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows with a value in every listed column.
+
+    Written as plain IS NOT NULL conditions, which Parquet scans accept as
+    pushed filters (``dropna`` compiles to an expression they do not).
+    """
+    cond = None
+    for c in columns:
+        term = F.col(c).isNotNull()
+        cond = term if cond is None else cond & term
+    return df.where(cond) if cond is not None else df
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
