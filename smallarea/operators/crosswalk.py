@@ -32,15 +32,31 @@ def pair_counts(postal: DataFrame, keep_null_areas: bool = False) -> DataFrame:
     return rows.groupBy(AREA, ZONE).agg(F.count(F.lit(1)).alias("n_codes"))
 
 
+def ranked_pairs(postal: DataFrame) -> DataFrame:
+    """(area, zone) row counts with the area's total and each zone's rank within the area.
+
+    One window over the aggregated pairs, partitioned by area, gives both the
+    area total (null zones included) and the rank by most rows, ties to the
+    smaller zone id, null zones last. The crosswalk and the dominant zone are
+    both filters of this one table, so a job using both shuffles the postal
+    rows once.
+    """
+    counts = pair_counts(postal)
+    by_rank = Window.partitionBy(AREA).orderBy(F.col(ZONE).isNull(), F.col("n_codes").desc(), F.col(ZONE))
+    whole = by_rank.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumn("total_codes", F.sum("n_codes").over(whole)).withColumn(
+        "zone_rank", F.row_number().over(by_rank)
+    )
+
+
 def build_crosswalk(postal: DataFrame) -> DataFrame:
     """One row per (area_id, zone_id), both non-null, with n_codes, total_codes and weight.
 
     total_codes counts every row of the area, null zones included, so the
     null-zone group is dropped only after the area total is taken.
     """
-    counts = pair_counts(postal)
     return (
-        counts.withColumn("total_codes", F.sum("n_codes").over(Window.partitionBy(AREA)))
+        ranked_pairs(postal)
         .where(F.col(ZONE).isNotNull())
         .select(AREA, ZONE, "n_codes", "total_codes", ratio("n_codes", "total_codes").alias("weight"))
     )
@@ -80,20 +96,10 @@ def dominant_zone(postal: DataFrame) -> DataFrame:
     n_codes is the area's rows in that zone, total_codes all its rows. Areas
     whose rows all lack a zone get no row.
     """
-    counts = pair_counts(postal)
-    best = F.min(
-        F.when(F.col(ZONE).isNotNull(), F.struct((-F.col("n_codes")).alias("neg_codes"), F.col(ZONE).alias("zone")))
-    )
     return (
-        counts.groupBy(AREA)
-        .agg(best.alias("best"), F.sum("n_codes").alias("total_codes"))
-        .where(F.col("best").isNotNull())
-        .select(
-            AREA,
-            F.col("best.zone").alias(ZONE),
-            (-F.col("best.neg_codes")).alias("n_codes"),
-            "total_codes",
-        )
+        ranked_pairs(postal)
+        .where((F.col("zone_rank") == 1) & F.col(ZONE).isNotNull())
+        .select(AREA, ZONE, "n_codes", "total_codes")
     )
 
 
