@@ -233,6 +233,24 @@ def straddler_impact(allocated: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
 
 
+def zone_index_profile(allocated: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
+    """Per dimension and zone: the allocated-population-weighted mean quintile, and the population it covers.
+
+    Rows without a quintile or without population are left out of both; the
+    mean is null where no population has a quintile.
+    """
+    long = stack_dimensions(allocated, [ZONE, "allocated_pop"], dimensions)
+    known = F.col("quintile").isNotNull() & F.col("allocated_pop").isNotNull()
+    return (
+        long.groupBy("dimension", ZONE)
+        .agg(
+            F.coalesce(F.sum(F.when(known, F.col("allocated_pop"))), F.lit(0.0)).alias("indexed_pop"),
+            F.sum(F.when(known, F.col("allocated_pop") * F.col("quintile"))).alias("_weighted"),
+        )
+        .select("dimension", ZONE, ratio("_weighted", "indexed_pop").alias("mean_quintile"), "indexed_pop")
+    )
+
+
 # DuckDB statements of the index-method queries, over tables registered under their own names.
 # INDEX_INPUTS_CTE names the shared inputs: dominant zones, crosswalk, index with text ids, and the
 # rows of methods 1-2 (assigned) and method 3 (allocated).
@@ -413,3 +431,17 @@ SELECT zone_id, allocated, from_straddlers, from_straddlers / nullif(allocated,
 FROM g
 """
 )
+
+ZONE_INDEX_PROFILE_SQL = (
+    "WITH "
+    + INDEX_INPUTS_CTE
+    + ", long AS ("
+    + _long_sql("allocated", "allocated_pop")
+    + """), g AS (
+    SELECT dimension, zone_id, coalesce(sum(m) FILTER (WHERE quintile IS NOT NULL AND m IS NOT NULL), 0.0) AS p,
+           sum(m * quintile) FILTER (WHERE quintile IS NOT NULL AND m IS NOT NULL) AS w
+    FROM long GROUP BY 1, 2
+)
+SELECT dimension, zone_id, w / nullif(p, 0) AS mean_quintile, p AS indexed_pop FROM g
+"""
+)

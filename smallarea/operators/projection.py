@@ -197,6 +197,27 @@ def area_projection_totals(projected: DataFrame) -> DataFrame:
     )
 
 
+def area_projection_growth(totals: DataFrame, start_year: int = 2023, end_year: int = 2051) -> DataFrame:
+    """Per area: projected population in the first and last year and the growth in percent.
+
+    Built on the per-area yearly totals; an area missing a year, or with no
+    projected population in the first year, has null growth.
+    """
+    wide = totals.where(F.col("year").isin(start_year, end_year)).groupBy("area_id").agg(
+        F.max("region").alias("region"),
+        F.sum(F.when(F.col("year") == start_year, F.col("projected_pop"))).alias("pop_start"),
+        F.sum(F.when(F.col("year") == end_year, F.col("projected_pop"))).alias("pop_end"),
+    )
+    growth = ratio(F.col("pop_end") - F.col("pop_start"), "pop_start") * F.lit(100.0)
+    return wide.select(
+        "area_id",
+        "region",
+        F.col("pop_start").alias(f"pop_{start_year}"),
+        F.col("pop_end").alias(f"pop_{end_year}"),
+        growth.alias("growth_pct"),
+    )
+
+
 # DuckDB statements of the projection queries, over tables registered under their own names.
 # PROJECTION_CTE names the shared steps: normalized projection (norm), prepared base (prep),
 # control shares (shares), baseline shares (bshares), region lookup (reg) and the projection
@@ -324,3 +345,14 @@ SELECT year, region_name, age_band, sex, coalesce(sum(projected_pop), 0.0) AS pr
        max(pop) AS regional_pop, coalesce(sum(projected_pop), 0.0) / nullif(max(pop), 0) AS coverage
 FROM d GROUP BY 1, 2, 3, 4"""
 )
+
+AREA_PROJECTION_GROWTH_SQL = (
+    "WITH " + PROJECTION_CTE + ", d AS (" + disaggregate_sql("shares") + """),
+t AS (
+    SELECT area_id, year, max(region) AS region, sum(projected_pop) AS p FROM d WHERE area_id IS NOT NULL GROUP BY 1, 2
+), g AS (
+    SELECT area_id, max(region) AS region, sum(p) FILTER (WHERE year = 2023) AS p0, sum(p) FILTER (WHERE year = 2051) AS p1
+    FROM t WHERE year IN (2023, 2051) GROUP BY 1
+)
+SELECT area_id, region, p0 AS pop_2023, p1 AS pop_2051, (p1 - p0) / nullif(p0, 0) * 100.0 AS growth_pct FROM g"""
+)

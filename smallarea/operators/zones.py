@@ -103,6 +103,17 @@ def zone_dependency_ratio(
     )
 
 
+def catchment_dependency_ratio(
+    catchment_proj: DataFrame,
+    young: Sequence[str] = YOUNG_BANDS,
+    working: Sequence[str] = WORKING_BANDS,
+    old: Sequence[str] = OLD_BANDS,
+) -> DataFrame:
+    """Per year: the catchment's young, working-age and old population and (young + old) / working."""
+    as_zone = catchment_proj.withColumn(ZONE, F.lit("catchment"))
+    return zone_dependency_ratio(as_zone, young, working, old).drop(ZONE)
+
+
 def _long_by_variable(wide: DataFrame, keys: Sequence[str], variables: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Unpivot per-variable aggregate columns named ``<variable>__<field>`` into one row per variable."""
     cells = F.array(
@@ -253,3 +264,17 @@ GROUP BY 1"""
 
 
 CATCHMENT_CENSUS_TOTALS_SQL = _catchment_census_sql()
+
+CATCHMENT_DEPENDENCY_RATIO_SQL = (
+    _zone_projection_body()
+    + """, c AS (
+    SELECT year, age_band, sum(projected_pop) AS p FROM zp WHERE zone_id IN (SELECT zone_id FROM catchment_zones)
+    GROUP BY 1, 2
+), g AS (
+    SELECT year, coalesce(sum(p) FILTER (WHERE age_band = '0-17'), 0.0) AS young,
+           coalesce(sum(p) FILTER (WHERE age_band IN ('18-44', '45-64')), 0.0) AS working,
+           coalesce(sum(p) FILTER (WHERE age_band IN ('65-84', '85+')), 0.0) AS old
+    FROM c GROUP BY 1
+)
+SELECT year, young, working, old, (young + old) / nullif(working, 0) AS ratio FROM g"""
+)

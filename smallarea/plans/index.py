@@ -113,6 +113,11 @@ def straddler_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dist.straddler_impact(inputs.allocated(), inputs.crosswalk)
 
 
+def zone_index_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population-weighted mean quintile of each zone per dimension, by crosswalk weight."""
+    return dist.zone_index_profile(IndexInputs.load(spark, tables_dir).allocated())
+
+
 def input_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, columns, null ids and measures, distinct ids of the three inputs."""
     inputs = IndexInputs.load(spark, tables_dir)

@@ -102,6 +102,11 @@ def area_projection_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proj.area_projection_totals(projection_disaggregation(spark, tables_dir))
 
 
+def area_projection_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projected growth of each area's population over the projection horizon."""
+    return proj.area_projection_growth(area_projection_totals(spark, tables_dir))
+
+
 def population_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Census population beside the sum of base rows, per area."""
     return quality.population_consistency(

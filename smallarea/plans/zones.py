@@ -44,6 +44,11 @@ def zone_dependency_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.zone_dependency_ratio(zone_projection(spark, tables_dir))
 
 
+def catchment_dependency_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projected dependency ratio of the catchment as a whole, by year."""
+    return zones.catchment_dependency_ratio(catchment_projection(spark, tables_dir))
+
+
 def census_zone_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Census count variables carried onto zones by weight."""
     census = read_table(spark, tables_dir, "census_profile")

@@ -6,6 +6,7 @@ from smallarea.plans import index as plans
 from tests.oracle import check_query
 
 CASES = [
+    (plans.zone_index_profile, dist.ZONE_INDEX_PROFILE_SQL),
     (plans.assign_areas, dist.ASSIGN_AREAS_SQL),
     (plans.allocate_population, dist.ALLOCATE_POPULATION_SQL),
     (plans.count_distribution, dist.COUNT_DISTRIBUTION_SQL),

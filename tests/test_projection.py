@@ -10,6 +10,8 @@ from smallarea.plans import zones as zone_plans
 from tests.oracle import check_query
 
 CASES = [
+    (plans.area_projection_growth, proj.AREA_PROJECTION_GROWTH_SQL),
+    (zone_plans.catchment_dependency_ratio, zones.CATCHMENT_DEPENDENCY_RATIO_SQL),
     (plans.normalize_projection, proj.NORMALIZE_PROJECTION_SQL),
     (plans.prepare_base, proj.PREPARE_BASE_SQL),
     (plans.baseline_totals, proj.BASELINE_TOTALS_SQL),
