@@ -5,7 +5,9 @@ Spark's state store, emitted in update mode, so each micro-batch carries
 only the keys it changed. The state store and the source offsets live in the
 checkpoint folder, which is what lets a stopped job restart without losing
 or double-counting rows. Results are kept in upsert logs (see
-``upsert_log``) that a batch replay rewrites rather than appends to.
+``upsert_log``) that a batch replay rewrites rather than appends to, and
+that are compacted into snapshots so a batch's reads do not grow with the
+age of the stream.
 """
 
 from __future__ import annotations
@@ -61,7 +63,11 @@ def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool, proces
 
 
 def run_zone_counts_stream(
-    postal: DataFrame, state_root: str, available_now: bool = True, processing_time: str | None = None
+    postal: DataFrame,
+    state_root: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    snapshot_every: int = upsert_log.SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Count postal rows per (zone, area) as they arrive and log the changed counts.
 
@@ -73,6 +79,9 @@ def run_zone_counts_stream(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert_log.write_batch(batch.select("zone_id", "area_id", "n_rows"), log, batch_id)
+        upsert_log.maybe_snapshot(
+            batch.sparkSession, log, PAIR_SCHEMA, ["zone_id", "area_id"], ["n_rows"], batch_id, snapshot_every
+        )
 
     return _start(counts, sink, f"{state_root}/checkpoint", available_now, processing_time)
 
@@ -93,7 +102,11 @@ def streamed_zone_counts(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def run_crosswalk_stream(
-    postal: DataFrame, state_root: str, available_now: bool = True, processing_time: str | None = None
+    postal: DataFrame,
+    state_root: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    snapshot_every: int = upsert_log.SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep the crosswalk current: each batch upserts every pair of each area it touched.
 
@@ -113,7 +126,7 @@ def run_crosswalk_stream(
         spark = batch.sparkSession
         changed = batch.select("zone_id", "area_id", "n_rows")
         upsert_log.write_batch(changed, pair_log, batch_id)
-        log = upsert_log.read_log(spark, pair_log, PAIR_SCHEMA).where(F.col("batch_id") <= batch_id)
+        log = upsert_log.read_log(spark, pair_log, PAIR_SCHEMA, up_to=batch_id)
         touched = changed.select("area_id").distinct()
         pairs = upsert_log.current(log.join(touched, "area_id", "left_semi"), ["area_id", "zone_id"], ["n_rows"])
         weights = (
@@ -128,6 +141,16 @@ def run_crosswalk_stream(
             )
         )
         upsert_log.write_batch(weights, crosswalk_log, batch_id)
+        upsert_log.maybe_snapshot(spark, pair_log, PAIR_SCHEMA, ["area_id", "zone_id"], ["n_rows"], batch_id, snapshot_every)
+        upsert_log.maybe_snapshot(
+            spark,
+            crosswalk_log,
+            CROSSWALK_SCHEMA,
+            ["area_id", "zone_id"],
+            ["n_codes", "total_codes", "weight"],
+            batch_id,
+            snapshot_every,
+        )
 
     return _start(counts, sink, f"{state_root}/checkpoint", available_now, processing_time)
 

@@ -1,40 +1,91 @@
-"""An upsert table kept as a log of per-batch changes.
+"""An upsert table kept as a log of per-batch changes, compacted into snapshots.
 
 Each micro-batch writes the rows whose values changed into its own folder,
 ``batch_id=<n>``, replacing whatever an earlier attempt of the same batch
 wrote, so a batch replayed after a restart leaves the table as one clean run
 would. The current table is the newest row of each key across the log.
-Writes cost only the changed rows; the read resolves versions with one
-aggregation on the key.
+
+Every few batches the current table is also written whole as a snapshot
+(``<log>_snapshots/batch_id=<n>``). Readers start from the newest snapshot
+and add only the batches after it, which Spark selects by partition
+pruning, so the work of a read stays bounded by the table's size plus a few
+batches instead of growing with the age of the stream.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
+# Batches between snapshots of the current table.
+SNAPSHOT_EVERY = 20
 
-def write_batch(changes: DataFrame, log_path: str, batch_id: int) -> None:
-    """Write one batch's changed rows, replacing an earlier attempt of the same batch."""
-    changes.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch_id={batch_id}")
 
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), False)])
 
-def read_log(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
-    """Every logged version with its batch id; empty when nothing has been written yet."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), False)])
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    full = _with_batch(schema)
     try:
-        return spark.read.schema(full).parquet(log_path)
+        return spark.read.schema(full).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], full)
 
 
-def current(log: DataFrame, keys: Sequence[str], values: Sequence[str], before_batch: int | None = None) -> DataFrame:
-    """The newest version of each key (optionally among batches before ``before_batch``)."""
-    if before_batch is not None:
-        log = log.where(F.col("batch_id") < before_batch)
+def snapshots_path(log_path: str) -> str:
+    return f"{log_path.rstrip('/')}_snapshots"
+
+
+def write_batch(changes: DataFrame, log_path: str, batch_id: int) -> None:
+    """Write one batch's changed rows, replacing an earlier attempt of the same batch."""
+    changes.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch_id={batch_id}")
+
+
+def latest_snapshot(spark: SparkSession, log_path: str, schema: T.StructType, up_to: int | None = None) -> int | None:
+    """Batch id of the newest snapshot (at or before ``up_to``), or None."""
+    snaps = _read(spark, snapshots_path(log_path), schema)
+    if up_to is not None:
+        snaps = snaps.where(F.col("batch_id") <= up_to)
+    return snaps.agg(F.max("batch_id")).first()[0]
+
+
+def read_log(spark: SparkSession, log_path: str, schema: T.StructType, up_to: int | None = None) -> DataFrame:
+    """The newest snapshot (as of ``up_to``) and every logged batch after it, with their batch ids."""
+    snap = latest_snapshot(spark, log_path, schema, up_to)
+    log = _read(spark, log_path, schema)
+    if up_to is not None:
+        log = log.where(F.col("batch_id") <= up_to)
+    if snap is None:
+        return log
+    base = _read(spark, snapshots_path(log_path), schema).where(F.col("batch_id") == snap)
+    return base.unionByName(log.where(F.col("batch_id") > snap))
+
+
+def current(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The newest version of each key."""
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def maybe_snapshot(
+    spark: SparkSession,
+    log_path: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    values: Sequence[str],
+    batch_id: int,
+    every: int = SNAPSHOT_EVERY,
+) -> None:
+    """Write the current table as of ``batch_id`` as a snapshot, every ``every`` batches.
+
+    A replayed batch rewrites the same snapshot folder with the same rows.
+    """
+    if every <= 0 or batch_id % every != every - 1:
+        return
+    table = current(read_log(spark, log_path, schema, up_to=batch_id), keys, values)
+    table.write.mode("overwrite").parquet(f"{snapshots_path(log_path)}/batch_id={batch_id}")
