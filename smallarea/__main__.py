@@ -1,7 +1,7 @@
 """Command line: run one job over a folder of tables and write its outputs.
 
-    spark-submit --py-files smallarea.zip -m smallarea crosswalk --tables <dir> --out <dir>
     python -m smallarea index --tables <dir> --out <dir>
+    spark-submit --py-files smallarea.zip smallarea/__main__.py crosswalk --tables <dir> --out <dir>
 
 Each job writes under ``--out`` and prints its reports as one JSON document.
 The Spark session comes from the environment (``spark-submit`` settings or

@@ -50,6 +50,21 @@ def test_positions_do_not_depend_on_partitioning(spark):
     assert (check["position_x"] == check["position_y"]).all()
 
 
+def test_positions_in_a_hot_group_spread_over_partitions(spark):
+    # One group holds almost every row, as a hot region would; values are made up.
+    rows = [("hot", f"h{i:05d}", (i * 7919 % 1000) / 1000.0) for i in range(3000)] + [
+        ("cold", f"c{i}", i / 10.0) for i in range(5)
+    ]
+    df = spark.createDataFrame(rows, "g string, area_id string, v double").repartition(9)
+    got = ranking.ordered_positions(df, ["g"], [df["v"].desc(), df["area_id"].asc()]).toPandas()
+    expected = df.toPandas().sort_values(["g", "v", "area_id"], ascending=[True, False, True])
+    expected["position"] = expected.groupby("g").cumcount() + 1
+    merged = expected.merge(got, on=["g", "area_id"])
+    assert len(merged) == len(rows)
+    assert (merged["position_x"] == merged["position_y"]).all()
+    assert set(got.loc[got["g"] == "hot", "group_size"]) == {3000}
+
+
 def _exact_distinct_codes(tables_dir):
     return duckdb_frame(
         tables_dir,
