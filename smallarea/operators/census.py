@@ -49,9 +49,14 @@ def check_variables(census: DataFrame, variables: Sequence[str]) -> None:
 
 
 def census_extract(census: DataFrame, areas: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Requested areas (each once) with the requested variables as stored; unknown areas give no row."""
+    """Requested areas (each once) with the requested variables as stored; unknown areas give no row.
+
+    The request list is de-duplicated before the join, combined map-side, so
+    an id requested many times does not pile onto one reducer.
+    """
     check_variables(census, variables)
-    return census.join(areas.select(AREA), AREA, "left_semi").select(AREA, *variables)
+    requested = areas.select(AREA).distinct()
+    return census.join(requested, AREA, "left_semi").select(AREA, *variables)
 
 
 @dataclass(frozen=True)
