@@ -36,6 +36,7 @@ def test_integer_projection_keeps_rounded_totals(spark, sf001):
 
 
 def test_positions_do_not_depend_on_partitioning(spark):
+    # Made-up groups and values.
     rows = [(g, f"a{i:03d}", (i * 37 % 11) / 11.0) for g in ("x", "y") for i in range(60)]
     df = spark.createDataFrame(rows, "g string, area_id string, v double")
     one = ranking.ordered_positions(df.repartition(1), ["g"], [df["v"].desc(), df["area_id"].asc()]).toPandas()

@@ -1,4 +1,7 @@
-"""End-to-end jobs: inputs checked, outputs written and replaced, reports returned."""
+"""End-to-end jobs: inputs checked, outputs written and replaced, reports returned.
+
+Small catalogs and census rows built here are made up for the test.
+"""
 
 import os
 
