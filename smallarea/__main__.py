@@ -78,8 +78,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="folder the job writes under")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"smallarea-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"smallarea-{args.job}")
+    spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
     report = JOBS[args.job](spark, args.tables, args.out)
     json.dump(report, sys.stdout, default=str, indent=2)
     sys.stdout.write("\n")

@@ -127,6 +127,15 @@ def integer_projection(projected: DataFrame) -> DataFrame:
     )
 
 
+def zone_integer_projection(zone_proj: DataFrame) -> DataFrame:
+    """Zone projections in whole persons, each year, band and sex keeping its rounded total over zones."""
+    keys = ["year", "age_band", "sex"]
+    rows = zone_proj.where(F.col("projected_pop").isNotNull()).select(*keys, "zone_id", "projected_pop")
+    return largest_remainder(rows, keys, "projected_pop", "zone_id", "persons").select(
+        "year", "zone_id", "age_band", "sex", "projected_pop", "persons"
+    )
+
+
 # DuckDB statements of the ranking queries, over tables registered under their own names.
 SENIOR_SHARE_QUINTILES_SQL = """
 WITH a AS (
@@ -170,3 +179,27 @@ FROM k JOIN g ON g.year = k.year AND g.region_name = k.region_name AND g.age_ban
 
 
 INTEGER_PROJECTION_SQL = _integer_projection_sql()
+
+
+def _zone_integer_projection_sql() -> str:
+    from smallarea.operators.zones import _zone_projection_body
+
+    return (
+        _zone_projection_body()
+        + """, r AS (
+    SELECT year, zone_id, age_band, sex, projected_pop, floor(projected_pop) AS fl,
+           projected_pop - floor(projected_pop) AS fr
+    FROM zp WHERE projected_pop IS NOT NULL
+), g AS (
+    SELECT year, age_band, sex, floor(sum(CAST(projected_pop AS DECIMAL(38, 18))) + 0.5) - sum(fl) AS extra
+    FROM r GROUP BY 1, 2, 3
+), k AS (
+    SELECT r.*, row_number() OVER (PARTITION BY year, age_band, sex ORDER BY fr DESC, zone_id) AS rk FROM r
+)
+SELECT k.year, k.zone_id, k.age_band, k.sex, k.projected_pop,
+       CAST(k.fl + CASE WHEN k.rk <= g.extra THEN 1 ELSE 0 END AS BIGINT) AS persons
+FROM k JOIN g ON g.year = k.year AND g.age_band = k.age_band AND g.sex = k.sex"""
+    )
+
+
+ZONE_INTEGER_PROJECTION_SQL = _zone_integer_projection_sql()

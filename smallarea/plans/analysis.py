@@ -11,6 +11,7 @@ from smallarea.operators import crosswalk as cw
 from smallarea.operators import distribution as dist
 from smallarea.operators import projection as proj
 from smallarea.plans.projection import projection_disaggregation
+from smallarea.plans.zones import zone_projection
 from smallarea.sources.tables import read_table
 
 
@@ -19,6 +20,11 @@ def integer_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.integer_projection(projection_disaggregation(spark, tables_dir))
 
 
+def zone_integer_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone projections in whole persons, each year, band and sex keeping its rounded total."""
+    return ranking.zone_integer_projection(zone_projection(spark, tables_dir))
+
+
 def senior_share_quintiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Areas in quintiles of their share of people aged 65 and over."""
     return ranking.senior_share_quintiles(read_table(spark, tables_dir, "base_population"))

@@ -16,8 +16,9 @@ from tests.oracle import check_query, duckdb_frame
     [
         (analysis.integer_projection, ranking.INTEGER_PROJECTION_SQL),
         (analysis.senior_share_quintiles, ranking.SENIOR_SHARE_QUINTILES_SQL),
+        (analysis.zone_integer_projection, ranking.ZONE_INTEGER_PROJECTION_SQL),
     ],
-    ids=["integer_projection", "senior_share_quintiles"],
+    ids=["integer_projection", "senior_share_quintiles", "zone_integer_projection"],
 )
 def test_ranking_matches_oracle(spark, request, which, query, sql):
     check_query(spark, query, sql, request.getfixturevalue(which))
