@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smallarea.functions.values import ratio
-from smallarea.operators.relational import bounded_broadcast
+from smallarea.operators.relational import bounded_broadcast, sum_or_zero
 
 AREA, ZONE = "area_id", "zone_id"
 
@@ -109,7 +109,7 @@ def weight_shortfall_areas(postal: DataFrame) -> DataFrame:
         pair_counts(postal)
         .groupBy(AREA)
         .agg(
-            F.coalesce(F.sum(F.when(F.col(ZONE).isNull(), F.col("n_codes"))), F.lit(0)).alias("null_zone_rows"),
+            sum_or_zero(F.when(F.col(ZONE).isNull(), F.col("n_codes"))).alias("null_zone_rows"),
             F.sum("n_codes").alias("total_codes"),
         )
         .where(F.col("null_zone_rows") > 0)
@@ -160,7 +160,7 @@ def catchment_areas(postal: DataFrame, catchment: DataFrame) -> DataFrame:
         pairs.groupBy(AREA)
         .agg(
             F.count(ZONE).alias("n_zones"),
-            F.coalesce(F.sum(F.when(F.col("in_catchment"), F.col("n_codes"))), F.lit(0)).alias("catchment_codes"),
+            sum_or_zero(F.when(F.col("in_catchment"), F.col("n_codes"))).alias("catchment_codes"),
             F.sum("n_codes").alias("total_codes"),
         )
         .where(F.col("catchment_codes") > 0)

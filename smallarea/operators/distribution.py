@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from smallarea.functions.ids import normalize_id
 from smallarea.functions.values import percent, ratio
 from smallarea.operators.crosswalk import AREA, ZONE
-from smallarea.operators.relational import bounded_broadcast, stack_dimensions
+from smallarea.operators.relational import bounded_broadcast, stack_dimensions, sum_or_zero
 
 # The four index dimensions: output name and the index column holding its quintile (1 least, 5 most).
 DIMENSIONS: tuple[tuple[str, str], ...] = (
@@ -105,7 +105,7 @@ def dominant_distribution(assigned: DataFrame, dimensions=DIMENSIONS) -> DataFra
 def allocated_distribution(allocated: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
     """Method 3: share of each zone's weight-allocated population in each quintile."""
     long = stack_dimensions(allocated, [ZONE, "allocated_pop"], dimensions)
-    return _distribution(long, F.coalesce(F.sum("allocated_pop"), F.lit(0.0)), zero_empty=True)
+    return _distribution(long, sum_or_zero("allocated_pop"), zero_empty=True)
 
 
 def tag_methods(count: DataFrame, dominant: DataFrame, allocated: DataFrame) -> DataFrame:
@@ -192,7 +192,7 @@ def catchment_index_profile(allocated: DataFrame, catchment: DataFrame, dimensio
     zones = bounded_broadcast(catchment.select(ZONE).distinct())
     inside = allocated.join(zones, ZONE, "left_semi")
     long = stack_dimensions(inside, ["allocated_pop"], dimensions)
-    grouped = long.groupBy("dimension", "quintile").agg(F.coalesce(F.sum("allocated_pop"), F.lit(0.0)).alias("amount"))
+    grouped = long.groupBy("dimension", "quintile").agg(sum_or_zero("allocated_pop").alias("amount"))
     return (
         grouped.withColumn("total", F.sum("amount").over(Window.partitionBy("dimension")))
         .where(F.col("quintile").isNotNull())
@@ -206,8 +206,8 @@ def index_coverage_by_zone(allocated: DataFrame, dimensions=DIMENSIONS) -> DataF
     return (
         long.groupBy("dimension", ZONE)
         .agg(
-            F.coalesce(F.sum("allocated_pop"), F.lit(0.0)).alias("allocated"),
-            F.coalesce(F.sum(F.when(F.col("quintile").isNull(), F.col("allocated_pop"))), F.lit(0.0)).alias(
+            sum_or_zero("allocated_pop").alias("allocated"),
+            sum_or_zero(F.when(F.col("quintile").isNull(), F.col("allocated_pop"))).alias(
                 "null_quintile_pop"
             ),
         )
@@ -225,8 +225,8 @@ def straddler_impact(allocated: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return (
         flagged.groupBy(ZONE)
         .agg(
-            F.coalesce(F.sum("allocated_pop"), F.lit(0.0)).alias("allocated"),
-            F.coalesce(F.sum(F.when(split, F.col("allocated_pop"))), F.lit(0.0)).alias("from_straddlers"),
+            sum_or_zero("allocated_pop").alias("allocated"),
+            sum_or_zero(F.when(split, F.col("allocated_pop"))).alias("from_straddlers"),
             F.count_distinct(F.when(split, F.col(AREA))).alias("n_straddlers"),
         )
         .select(ZONE, "allocated", "from_straddlers", ratio("from_straddlers", "allocated").alias("straddler_share"), "n_straddlers")
@@ -244,7 +244,7 @@ def zone_index_profile(allocated: DataFrame, dimensions=DIMENSIONS) -> DataFrame
     return (
         long.groupBy("dimension", ZONE)
         .agg(
-            F.coalesce(F.sum(F.when(known, F.col("allocated_pop"))), F.lit(0.0)).alias("indexed_pop"),
+            sum_or_zero(F.when(known, F.col("allocated_pop"))).alias("indexed_pop"),
             F.sum(F.when(known, F.col("allocated_pop") * F.col("quintile"))).alias("_weighted"),
         )
         .select("dimension", ZONE, ratio("_weighted", "indexed_pop").alias("mean_quintile"), "indexed_pop")

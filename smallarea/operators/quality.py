@@ -23,7 +23,7 @@ from smallarea.operators.distribution import (
     DOMINANT_DISTRIBUTION_SQL,
     INDEX_INPUTS_CTE,
 )
-from smallarea.operators.relational import distinct_key_text
+from smallarea.operators.relational import distinct_key_text, sum_or_zero
 
 
 def side_by_side(*frames: DataFrame) -> DataFrame:
@@ -188,7 +188,7 @@ def projection_rollup(projected: DataFrame) -> DataFrame:
     return (
         projected.groupBy(*keys)
         .agg(
-            F.coalesce(F.sum("projected_pop"), F.lit(0.0)).alias("projected_total"),
+            sum_or_zero("projected_pop").alias("projected_total"),
             F.max("pop").alias("regional_pop"),
         )
         .withColumn("coverage", ratio("projected_total", "regional_pop"))

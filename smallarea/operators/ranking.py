@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smallarea.functions.values import ratio
-from smallarea.operators.relational import bounded_broadcast
+from smallarea.operators.relational import bounded_broadcast, sum_or_zero
 from smallarea.session import checkpoint_dir
 
 _ROW_BITS = 33
@@ -108,7 +108,7 @@ def senior_share_quintiles(base: DataFrame, senior_bands: Sequence[str] = SENIOR
         rows.groupBy("area_id")
         .agg(
             F.sum("pop").alias("total"),
-            F.coalesce(F.sum(F.when(F.col("age_band").isin(*senior_bands), F.col("pop"))), F.lit(0)).alias("seniors"),
+            sum_or_zero(F.when(F.col("age_band").isin(*senior_bands), F.col("pop"))).alias("seniors"),
         )
         .where(F.col("total") > 0)
         .withColumn("senior_share", ratio("seniors", "total"))

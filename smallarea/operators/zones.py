@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from smallarea.functions.values import ratio
 from smallarea.operators.crosswalk import AREA, ZONE
 from smallarea.operators.projection import GROUP, SEXES, with_region
-from smallarea.operators.relational import bounded_broadcast
+from smallarea.operators.relational import bounded_broadcast, sum_or_zero
 
 YOUNG_BANDS: tuple[str, ...] = ("0-17",)
 WORKING_BANDS: tuple[str, ...] = ("18-44", "45-64")
@@ -94,7 +94,7 @@ def zone_dependency_ratio(
     """Per year and zone: young, working-age and old population and (young + old) / working."""
 
     def part(bands):
-        return F.coalesce(F.sum(F.when(F.col("age_band").isin(*bands), F.col("projected_pop"))), F.lit(0.0))
+        return sum_or_zero(F.when(F.col("age_band").isin(*bands), F.col("projected_pop")))
 
     return (
         zone_proj.groupBy("year", ZONE)
@@ -134,7 +134,7 @@ def census_zone_allocation(census: DataFrame, variables: Sequence[str], crosswal
     joined = census.select(AREA, *variables).join(crosswalk.select(AREA, ZONE, "weight"), AREA)
     aggs = []
     for v in variables:
-        aggs.append(F.coalesce(F.sum(F.col(v) * F.col("weight")), F.lit(0.0)).alias(f"{v}__value"))
+        aggs.append(sum_or_zero(F.col(v) * F.col("weight")).alias(f"{v}__value"))
         aggs.append(F.count_if(F.col(v).isNull()).alias(f"{v}__n_missing"))
     wide = joined.groupBy(ZONE).agg(*aggs)
     return _long_by_variable(wide, [ZONE], variables, ["value", "n_missing"])
@@ -145,7 +145,7 @@ def catchment_census_totals(census: DataFrame, variables: Sequence[str], catchme
     joined = census.select(AREA, *variables).join(catchment_areas.select(AREA, "catchment_weight"), AREA)
     aggs = [F.count(F.lit(1)).alias("n_areas")]
     for v in variables:
-        aggs.append(F.coalesce(F.sum(F.col(v) * F.col("catchment_weight")), F.lit(0.0)).alias(f"{v}__value"))
+        aggs.append(sum_or_zero(F.col(v) * F.col("catchment_weight")).alias(f"{v}__value"))
         aggs.append(F.count_if(F.col(v).isNull()).alias(f"{v}__n_missing"))
     wide = joined.agg(*aggs)
     long = _long_by_variable(wide, ["n_areas"], variables, ["value", "n_missing"])

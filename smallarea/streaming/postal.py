@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+
+from smallarea.operators.relational import sum_or_zero
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -96,7 +98,7 @@ def streamed_zone_counts(spark: SparkSession, state_root: str) -> DataFrame:
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.count("area_id").alias("n_areas"),
-            F.coalesce(F.sum(F.when(F.col("area_id").isNull(), F.col("n_rows"))), F.lit(0)).alias("null_area_rows"),
+            sum_or_zero(F.when(F.col("area_id").isNull(), F.col("n_rows"))).alias("null_area_rows"),
         )
     )
 
