@@ -146,16 +146,26 @@ def run_summary(assigned: DataFrame, allocated: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(tables: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
-    """Key values held by more than one row, per table, and whether those rows are identical."""
+    """Key values held by more than one row, per table, and whether those rows are identical.
+
+    Repeated keys are found first with a count per key, combined map-side;
+    only the rows of those keys then go through the exact whole-row
+    comparison, so a clean table costs one aggregation, not a distinct over
+    all its rows. Null key values match each other, as in the grouping.
+    """
     parts = []
     for name, df, key in tables:
+        repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        aliases = [f"_key{i}" for i in range(len(key))]
+        repeated = repeated.select(*[F.col(k).alias(a) for k, a in zip(key, aliases)])
+        match = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(key, aliases)]
+        rows = df.join(repeated, match, "left_semi")
         parts.append(
-            df.groupBy(*key)
+            rows.groupBy(*key)
             .agg(
                 F.count(F.lit(1)).alias("n_rows"),
                 (F.count_distinct(F.struct(*df.columns)) == 1).alias("identical"),
             )
-            .where(F.col("n_rows") > 1)
             .select(F.lit(name).alias("table"), distinct_key_text(list(key)).alias("key"), "n_rows", "identical")
         )
     union = parts[0]
