@@ -76,12 +76,16 @@ def zone_projection(normalized: DataFrame, shares: DataFrame, regions: DataFrame
 
 
 def catchment_projection(zone_proj: DataFrame, catchment: DataFrame) -> DataFrame:
-    """Projected population of the catchment as a whole by year, band and sex, with the zones contributing."""
+    """Projected population of the catchment as a whole by year, band and sex, with the zones contributing.
+
+    Zone projections hold one row per year, zone, band and sex, so counting
+    rows counts distinct zones.
+    """
     zones = bounded_broadcast(catchment.select(ZONE).distinct())
     return (
         zone_proj.join(zones, ZONE, "left_semi")
         .groupBy("year", "age_band", "sex")
-        .agg(F.sum("projected_pop").alias("projected_pop"), F.count_distinct(ZONE).alias("n_zones"))
+        .agg(F.sum("projected_pop").alias("projected_pop"), F.count(F.lit(1)).alias("n_zones"))
     )
 
 
