@@ -233,6 +233,30 @@ def straddler_impact(allocated: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
 
 
+def catchment_method_comparison(
+    assigned: DataFrame, allocated: DataFrame, catchment: DataFrame, dimensions=DIMENSIONS
+) -> DataFrame:
+    """All three methods for the catchment taken as one unit: each method's percentage per quintile and dimension.
+
+    Methods 1 and 2 take the assigned areas whose dominant zone is in the
+    catchment; method 3 takes the allocated rows in catchment zones. The
+    catchment then stands in for a zone, so the per-zone operators apply.
+    """
+    zones = bounded_broadcast(catchment.select(ZONE).distinct())
+    as_one = F.lit("catchment").alias(ZONE)
+
+    def inside(df: DataFrame) -> DataFrame:
+        return df.join(zones, ZONE, "left_semi").select(*[c for c in df.columns if c != ZONE], as_one)
+
+    members, pieces = inside(assigned), inside(allocated)
+    tagged = tag_methods(
+        count_distribution(members, dimensions),
+        dominant_distribution(members, dimensions),
+        allocated_distribution(pieces, dimensions),
+    )
+    return compare_methods(tagged).drop(ZONE)
+
+
 def zone_index_profile(allocated: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
     """Per dimension and zone: the allocated-population-weighted mean quintile, and the population it covers.
 
@@ -445,3 +469,47 @@ ZONE_INDEX_PROFILE_SQL = (
 SELECT dimension, zone_id, w / nullif(p, 0) AS mean_quintile, p AS indexed_pop FROM g
 """
 )
+
+
+def _catchment_comparison_sql() -> str:
+    inside = (
+        "WITH "
+        + INDEX_INPUTS_CTE
+        + ", cz AS (SELECT DISTINCT zone_id FROM catchment_zones)"
+        + ", members AS (SELECT * FROM assigned WHERE zone_id IN (SELECT zone_id FROM cz))"
+        + ", pieces AS (SELECT * FROM allocated WHERE zone_id IN (SELECT zone_id FROM cz))"
+    )
+    parts = {
+        "count": ("members", "1", "count(*)"),
+        "dominant": ("members", "pop", "sum(m)"),
+        "allocated": ("pieces", "allocated_pop", "coalesce(sum(m), 0.0)"),
+    }
+    ctes, unions = [], []
+    for method, (source, measure, agg) in parts.items():
+        long = " UNION ALL ".join(
+            f"SELECT {measure} AS m, '{name}' AS dimension, {col} AS quintile FROM {source}" for name, col in DIMENSIONS
+        )
+        ctes.append(
+            f"{method}_g AS (SELECT dimension, quintile, {agg} AS amount FROM ({long}) GROUP BY 1, 2), "
+            f"{method}_t AS (SELECT *, sum(amount) OVER (PARTITION BY dimension) AS total FROM {method}_g)"
+        )
+        unions.append(
+            f"SELECT '{method}' AS method, dimension, quintile, CAST(amount AS DOUBLE) / nullif(total, 0) * 100.0 AS pct "
+            f"FROM {method}_t WHERE quintile IS NOT NULL"
+        )
+    cells = ", ".join(
+        f"coalesce(max(pct) FILTER (WHERE method = '{m}' AND quintile = {q}), 0.0) AS q{q}_{m}_pct"
+        for m in METHODS
+        for q in QUINTILES
+    )
+    return (
+        inside
+        + ", "
+        + ", ".join(ctes)
+        + ", tagged AS ("
+        + " UNION ALL ".join(unions)
+        + f") SELECT dimension, {cells} FROM tagged GROUP BY dimension"
+    )
+
+
+CATCHMENT_METHOD_COMPARISON_SQL = _catchment_comparison_sql()

@@ -102,6 +102,14 @@ def catchment_index_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dist.catchment_index_profile(inputs.allocated(), read_table(spark, tables_dir, "catchment_zones"))
 
 
+def catchment_method_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All three methods for the catchment as one unit, per dimension and quintile."""
+    inputs = IndexInputs.load(spark, tables_dir)
+    return dist.catchment_method_comparison(
+        inputs.assigned(), inputs.allocated(), read_table(spark, tables_dir, "catchment_zones")
+    )
+
+
 def index_coverage_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allocated population lacking a quintile, per dimension and zone."""
     return dist.index_coverage_by_zone(IndexInputs.load(spark, tables_dir).allocated())
