@@ -64,3 +64,14 @@ def test_census_to_base_needs_no_shuffle(spark, sf001):
 def test_projection_filters_reach_the_scan(spark, sf001):
     text = plan(projection.normalize_projection(spark, sf001))
     assert "PushedFilters: [IsNotNull(year), IsNotNull(region_name), IsNotNull(age_label), IsNotNull(sex), IsNotNull(pop)" in text
+
+
+def test_method_comparison_scans_postal_rows_once(spark, sf001):
+    df = index.index_method_comparison(spark, sf001)
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    final = out.getvalue().split("== Initial Plan ==")[0]
+    postal_scans = [line for line in final.splitlines() if "FileScan parquet" in line and "postal_codes" in line]
+    assert len(postal_scans) == 1, postal_scans
