@@ -257,6 +257,34 @@ def catchment_method_comparison(
     return compare_methods(tagged).drop(ZONE)
 
 
+def zone_index_bivariate(allocated: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
+    """Per zone and pair of dimensions: allocated population by the two quintiles together.
+
+    Each allocated row is paired with itself once per dimension pair (six
+    pairs for four dimensions), a fixed fan-out, and aggregated map-side
+    before the shuffle. Rows missing either quintile are left out; null
+    population counts as 0.
+    """
+    pairs = [(a, b) for i, a in enumerate(dimensions) for b in dimensions[i + 1 :]]
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(na).alias("dimension_a"),
+                F.lit(nb).alias("dimension_b"),
+                F.col(ca).alias("quintile_a"),
+                F.col(cb).alias("quintile_b"),
+            )
+            for (na, ca), (nb, cb) in pairs
+        ]
+    )
+    long = allocated.select(ZONE, "allocated_pop", F.inline(cells))
+    return (
+        long.where(F.col("quintile_a").isNotNull() & F.col("quintile_b").isNotNull())
+        .groupBy("dimension_a", "dimension_b", ZONE, "quintile_a", "quintile_b")
+        .agg(sum_or_zero("allocated_pop").alias("pop"))
+    )
+
+
 def zone_index_profile(allocated: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
     """Per dimension and zone: the allocated-population-weighted mean quintile, and the population it covers.
 
@@ -513,3 +541,23 @@ def _catchment_comparison_sql() -> str:
 
 
 CATCHMENT_METHOD_COMPARISON_SQL = _catchment_comparison_sql()
+
+
+def _bivariate_sql() -> str:
+    pairs = [(a, b) for i, a in enumerate(DIMENSIONS) for b in DIMENSIONS[i + 1 :]]
+    parts = [
+        f"SELECT '{na}' AS dimension_a, '{nb}' AS dimension_b, zone_id, {ca} AS quintile_a, {cb} AS quintile_b, "
+        f"allocated_pop FROM allocated WHERE {ca} IS NOT NULL AND {cb} IS NOT NULL"
+        for (na, ca), (nb, cb) in pairs
+    ]
+    return (
+        "WITH "
+        + INDEX_INPUTS_CTE
+        + ", long AS ("
+        + " UNION ALL ".join(parts)
+        + ") SELECT dimension_a, dimension_b, zone_id, quintile_a, quintile_b, coalesce(sum(allocated_pop), 0.0) AS pop "
+        "FROM long GROUP BY 1, 2, 3, 4, 5"
+    )
+
+
+ZONE_INDEX_BIVARIATE_SQL = _bivariate_sql()

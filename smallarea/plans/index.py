@@ -126,6 +126,11 @@ def zone_index_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dist.zone_index_profile(IndexInputs.load(spark, tables_dir).allocated())
 
 
+def zone_index_bivariate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allocated population of each zone by the quintiles of each pair of dimensions."""
+    return dist.zone_index_bivariate(IndexInputs.load(spark, tables_dir).allocated())
+
+
 def input_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, columns, null ids and measures, distinct ids of the three inputs."""
     inputs = IndexInputs.load(spark, tables_dir)

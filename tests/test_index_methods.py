@@ -6,6 +6,7 @@ from smallarea.plans import index as plans
 from tests.oracle import check_query
 
 CASES = [
+    (plans.zone_index_bivariate, dist.ZONE_INDEX_BIVARIATE_SQL),
     (plans.catchment_method_comparison, dist.CATCHMENT_METHOD_COMPARISON_SQL),
     (plans.zone_index_profile, dist.ZONE_INDEX_PROFILE_SQL),
     (plans.assign_areas, dist.ASSIGN_AREAS_SQL),
