@@ -75,7 +75,7 @@ def impute_dependency(
     rows = keyed.join(features.withColumnRenamed("area_id", "area_text"), "area_text")
     labelled = rows.where(F.col(LABEL).isNotNull()).withColumn("label", (F.col(LABEL) - 1).cast("double"))
     train, test = labelled.randomSplit([1.0 - holdout, holdout], seed=seed)
-    forest = RandomForestClassifier(numTrees=60, maxDepth=6, seed=seed, featuresCol="features", labelCol="label")
+    forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=seed, featuresCol="features", labelCol="label")
     model = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), forest]).fit(train)
     scored = model.transform(test).agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
