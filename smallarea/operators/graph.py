@@ -1,12 +1,13 @@
-"""Connected clusters of zones linked through the areas they share.
+"""Connected components of a graph, and clusters of zones linked through the areas they share.
 
-Zones and areas form a bipartite graph with one edge per (area, zone) pair.
-Clusters are found by min-label propagation: every zone starts labelled with
-its own id, each area takes the smallest label among its zones, and each
-zone then takes the smallest label among its areas, until no label changes.
-Each round is two joins and two aggregations over the edge list; the labels
-are checkpointed every round so the plan does not grow with the rounds, and
-the loop's only driver-side value is the count of labels that changed.
+Components are found by alternating two rewrites of the link table. In the
+first, every node hands its larger neighbours to the smallest node it knows;
+in the second, it hands on its smaller neighbours in the same way. Paths
+shorten by a constant factor each time, so the number of rounds grows with
+the logarithm of the longest chain. Every round is aggregations and joins
+over links, never a collected neighbour list, so a node with very many links
+is spread over tasks. The links are checkpointed each round; the driver only
+sees a count and a checksum.
 """
 
 from __future__ import annotations
@@ -18,39 +19,64 @@ from smallarea.operators.crosswalk import AREA, ZONE, pair_counts
 from smallarea.session import checkpoint_dir
 
 
-def zone_clusters(postal: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """One row per zone with an area: its cluster (smallest zone id in it), zones and areas in the cluster."""
-    spark = postal.sparkSession
-    checkpoint_dir(spark)
-    edges = (
-        pair_counts(postal)
-        .where(F.col(ZONE).isNotNull())
-        .select(AREA, ZONE)
-        .checkpoint()
+def _point_to_smallest(links: DataFrame) -> DataFrame:
+    """One round: (node, parent) links with parent < node, rewritten towards the smallest known node."""
+    both = links.union(links.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
+    smallest = both.groupBy("node").agg(F.min("parent").alias("low"))
+    smallest = smallest.select("node", F.least("node", "low").alias("low"))
+    raised = (
+        both.join(smallest, "node")
+        .where(F.col("parent") > F.col("node"))
+        .select(F.col("parent").alias("node"), F.col("low").alias("parent"))
+        .distinct()
     )
-    labels = edges.select(ZONE).distinct().withColumn("label", F.col(ZONE)).checkpoint()
-    for _ in range(max_rounds):
-        area_label = edges.join(labels, ZONE).groupBy(AREA).agg(F.min("label").alias("label"))
-        new_labels = (
-            edges.join(area_label, AREA).groupBy(ZONE).agg(F.min("label").alias("label")).checkpoint()
-        )
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), ZONE)
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
+    lowest = raised.groupBy("node").agg(F.min("parent").alias("low"))
+    handed = (
+        raised.join(lowest, "node")
+        .where(F.col("parent") != F.col("low"))
+        .select(F.col("parent").alias("node"), F.col("low").alias("parent"))
+    )
+    return handed.union(lowest.select("node", F.col("low").alias("parent"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """One row per ``node`` of ``edges``, with the smallest node it is connected to as ``component``.
+
+    ``edges`` has two columns of one type. Direction, repeats and self-links
+    make no difference; rows with a null end are ignored.
+    """
+    checkpoint_dir(edges.sparkSession)
+    src, dst = edges.columns
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna()
+    pairs = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")).distinct().checkpoint()
+    nodes = pairs.select("node").union(pairs.select("parent")).distinct()
+    links = pairs.where(F.col("node") != F.col("parent"))
+    state = None
+    while True:
+        now = tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "parent"))).first())
+        if now == state or now[0] == 0:
             break
-    else:
-        raise RuntimeError(f"zone clusters did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_zones"))
-    areas = edges.join(labels, ZONE).groupBy("label").agg(F.count_distinct(AREA).alias("n_areas"))
-    return labels.join(sizes, "label").join(areas, "label").select(
-        ZONE, F.col("label").alias("cluster"), "n_zones", "n_areas"
+        state = now
+        links = _point_to_smallest(links).checkpoint()
+    return nodes.join(links, "node", "left").select("node", F.coalesce("parent", "node").alias("component"))
+
+
+def zone_clusters(postal: DataFrame) -> DataFrame:
+    """One row per zone with an area: its cluster (smallest zone id in it), zones and areas in the cluster.
+
+    Each area links its zones to the smallest of them, which leaves one small
+    table of distinct zone pairs for the search.
+    """
+    checkpoint_dir(postal.sparkSession)
+    pairs = pair_counts(postal).where(F.col(ZONE).isNotNull()).select(AREA, ZONE).checkpoint()
+    first_zone = pairs.groupBy(AREA).agg(F.min(ZONE).alias("first_zone"))
+    links = pairs.join(first_zone, AREA).select(ZONE, "first_zone").distinct()
+    labels = connected_components(links).withColumnsRenamed({"node": ZONE, "component": "cluster"})
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_zones"))
+    areas = (
+        first_zone.join(labels, F.col("first_zone") == F.col(ZONE)).groupBy("cluster").agg(F.count(F.lit(1)).alias("n_areas"))
     )
+    return labels.join(sizes, "cluster").join(areas, "cluster").select(ZONE, "cluster", "n_zones", "n_areas")
 
 
 # DuckDB statement of the cluster result, by recursive reachability over zone links.
