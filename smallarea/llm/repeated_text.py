@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from smallarea.session import scratch_path
 
 LENGTH = 200
-ANCHOR = 48
+ANCHOR = 32
 # Bytes of text that are hashed at once, and bits of a position among them.
 SLICE, POSITION_BITS = 1 << 18, 24
 LARGE_GROUP = 200_000
@@ -101,7 +101,9 @@ def _stretches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndar
     return first, last, at[first], hashes[at[first]].view(np.int64), content.view(np.int64), text[first]
 
 
-_STRETCH = "doc_key bigint, anchor bigint, content bigint, first int, last int, at int"
+# ``place`` packs the first start of a stretch, and how far its last start and its anchor are from there.
+_STRETCH = "doc_key bigint, anchor bigint, content bigint, place bigint"
+_OFFSET_BITS = 12
 
 
 def _document_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -109,9 +111,9 @@ def _document_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Itera
         ends = np.cumsum([len(p) for p in parts])
         first, last, at, anchor, content, text = _stretches(np.frombuffer(b"".join(parts), np.uint8), ends, length)
         move = (np.array(offsets) - np.concatenate([[0], ends[:-1]]))[text]
-        key = np.array(keys, np.int64)[text]
-        columns = [key, anchor, content, *((c + move).astype(np.int32) for c in (first, last, at))]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_key", "anchor", "content", "first", "last", "at"])
+        place = ((first + move) << _OFFSET_BITS | last - first) << _OFFSET_BITS | at - first
+        columns = [np.array(keys, np.int64)[text], anchor, content, place]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_key", "anchor", "content", "place"])
 
     keys, offsets, parts, size = [], [], [], 0
     for batch in batches:
@@ -232,6 +234,45 @@ def _strings_by_hash(around: DataFrame, length: int) -> DataFrame:
     return strings.join(repeated, ["anchor", "low", "string"]).select("anchor", "content", "low", F.col("low").alias("high"))
 
 
+def _repeats(texts: DataFrame, length: int, large_group: int) -> DataFrame:
+    """Per ``doc_key`` the ranges of starts of repeated strings, as ``found``. ``texts`` has ``doc_key`` and ``bytes``."""
+    long = texts.where(F.octet_length("bytes") >= length).select("doc_key", "bytes")
+    stretches = long.mapInArrow(lambda b: _document_stretches(b, length), _STRETCH)
+    anchors = stretches.groupBy("anchor").agg(
+        (F.count(F.lit(1)) > large_group).alias("large"),
+        (F.min("content") == F.max("content")).alias("alike"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    mask = (1 << _OFFSET_BITS) - 1
+    first = F.shiftright("place", 2 * _OFFSET_BITS).cast("int")
+    last = first + F.shiftright("place", _OFFSET_BITS).bitwiseAND(mask).cast("int")
+    at = first + F.col("place").bitwiseAND(mask).cast("int")
+    # Most anchors are unique. What is left is read several times below, so it is stored.
+    stored = scratch_path(texts.sparkSession, "stretches")
+    stretches.join(anchors.where("n > 1").drop("n"), "anchor").write.parquet(stored)
+    shared = texts.sparkSession.read.parquet(stored)
+    alike = shared.where("alike").select("doc_key", first.alias("first"), last.alias("last"))
+    differing = shared.where("not alike")
+
+    left = length - min(ANCHOR, length)
+    distinct = differing.groupBy("anchor", "content").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("large").alias("large"), F.min(F.struct("doc_key", "place")).alias("one")
+    ).select("anchor", "content", "copies", "large", "one.*").select(
+        "anchor", "content", "copies", "large", "doc_key", at.alias("at"), (first - at).alias("low"), (last - at).alias("high")
+    )
+    start = F.greatest(F.col("at") - left, F.lit(0))
+    around = distinct.join(texts, "doc_key").select(
+        "anchor", "content", "copies", "large", "low", "high",
+        (start - F.col("at") + left).alias("skip"),
+        F.substring("bytes", start + 1, F.col("at") + length - start).alias("around"),
+        *[c for c in texts.columns if c not in ("doc_key", "bytes")],
+    )
+    usual = around.where("not large").repartition("anchor").sortWithinPartitions("anchor")
+    found = usual.mapInArrow(lambda b: _transformed(b, length), _FOUND).union(_strings_by_hash(around.where("large"), length))
+    compared = differing.join(found, ["anchor", "content"]).select("doc_key", (at + F.col("low")).alias("first"), (at + F.col("high")).alias("last"))
+    return alike.union(compared).groupBy("doc_key").agg(F.collect_list(F.struct("first", "last")).alias("found"))
+
+
 def _removed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for at in range(0, whole.num_rows, 512):
@@ -264,7 +305,6 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = LENGT
     Each input row gives one row; other columns pass through, apart from any
     that have the names of the new ones.
     """
-    spark = documents.sparkSession
     rest = [c for c in documents.columns if c not in (text, "kept", "removed")]
     named = {c: f"_c{i}" for i, c in enumerate(rest)}
     keyed = documents.select(
@@ -272,39 +312,8 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = LENGT
         F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("bytes"),
         *[F.col(f"`{c}`").alias(n) for c, n in named.items()],
     )
-    stored = scratch_path(spark, "stretches")
-    texts = keyed.select("doc_key", "bytes")
-    texts.where(F.octet_length("bytes") >= length).mapInArrow(lambda b: _document_stretches(b, length), _STRETCH).write.parquet(stored)
-    stretches = spark.read.schema(_STRETCH).parquet(stored)
-
-    anchors = stretches.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), (F.min("content") == F.max("content")).alias("alike")
-    )
-    shared = stretches.join(anchors.where("n > 1").drop("n"), "anchor")
-    alike = shared.where("alike").select("doc_key", "first", "last")
-    differing = shared.where("not alike").drop("alike")
-
-    left = length - min(ANCHOR, length)
-    distinct = differing.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_key", "first", "last", "at")).alias("one")
-    )
-    start = F.greatest(F.col("one.at") - left, F.lit(0))
-    around = distinct.join(keyed.select("doc_key", "bytes"), F.col("one.doc_key") == F.col("doc_key")).select(
-        "anchor", "content", "copies",
-        (F.col("one.first") - F.col("one.at")).alias("low"),
-        (F.col("one.last") - F.col("one.at")).alias("high"),
-        (start - F.col("one.at") + left).alias("skip"),
-        F.substring("bytes", start + 1, F.col("one.at") + length - start).alias("around"),
-    )
-    large = distinct.groupBy("anchor").count().where(F.col("count") > large_group).select("anchor")
-    usual = around.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    found = usual.mapInArrow(lambda b: _transformed(b, length), _FOUND).union(
-        _strings_by_hash(around.join(large, "anchor", "left_semi"), length)
-    )
-    compared = differing.join(found, ["anchor", "content"]).select(
-        "doc_key", (F.col("at") + F.col("low")).alias("first"), (F.col("at") + F.col("high")).alias("last")
-    )
-    repeats = alike.union(compared).groupBy("doc_key").agg(F.collect_list(F.struct("first", "last")).alias("found"))
+    # The other columns go along wherever texts are looked up, so that Spark shuffles the texts once for both joins.
+    repeats = _repeats(keyed, length, large_group)
     fields = [f"{named[f.name]} {f.dataType.simpleString()}" for f in documents.schema.fields if f.name in named]
     span = "array<struct<start: int, end: int>>"
     whole = keyed.join(repeats, "doc_key", "left").select("bytes", "found", *named.values())
