@@ -60,14 +60,14 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     keep[1:] |= letter[:-1]
     symbols = np.where(letter, points, 0)[keep].astype(np.uint64)
     text = text[keep]
-    n = len(symbols) - GRAM + 1
+    n = max(len(symbols) - GRAM + 1, 0)
     hashed = np.zeros(n, np.uint64)
     letters = np.zeros(n, bool)
     for i in range(GRAM):
         hashed = (hashed ^ symbols[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
         hashed ^= hashed >> np.uint64(31)
         letters |= symbols[i : i + n] > 0
-    good = letters & (text[:n] == text[GRAM - 1 :])
+    good = letters & (text[:n] == text[GRAM - 1 : GRAM - 1 + n])
     return hashed[good], text[:n][good]
 
 

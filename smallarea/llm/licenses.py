@@ -147,9 +147,9 @@ def scan_licenses(documents: DataFrame, index: NoticeIndex | None = None, least:
                 notices = notices_in(texts[i], numbers[first : int(ends[i])], hits[owner == i] - first, index, least)
                 at += [i] * len(notices)
                 rows += notices
-            kept = batch.drop_columns([text]).take(pa.array(at, pa.int64())) if batch.num_columns > 1 else None
-            own = [pa.array([r[c] for r in rows], t) for c, t in _COLUMNS.items()]
-            yield pa.RecordBatch.from_arrays([*(kept.columns if kept else ()), *own], [*(kept.schema.names if kept else ()), *_COLUMNS])
+            kept = {name: batch[name].take(pa.array(at, pa.int64())) for name in batch.schema.names if name != text}
+            own = {name: pa.array([r[name] for r in rows], kind) for name, kind in _COLUMNS.items()}
+            yield pa.RecordBatch.from_pydict(kept | own)
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema.fields]
     return rows.mapInArrow(scan, ", ".join([*fields, "license string, coverage double, start int, end int"]))

@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smallarea.session import scratch_path
+from smallarea.session import checkpoint_dir, scratch_path
 
 LENGTH = 200
 ANCHOR = 32
@@ -231,7 +231,11 @@ def _strings_by_hash(around: DataFrame, length: int) -> DataFrame:
         F.sha2(F.substring("around", F.col("low") + left - F.col("skip") + 1, F.lit(length)), 256).alias("string"),
     )
     repeated = strings.groupBy("anchor", "low", "string").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
-    return strings.join(repeated, ["anchor", "low", "string"]).select("anchor", "content", "low", F.col("low").alias("high"))
+    single = strings.where("copies = 1").join(repeated, ["anchor", "low", "string"])
+    # A stretch with copies repeats as a whole, and is looked up by as many rows: one range for it is enough.
+    return around.where("copies > 1").select("anchor", "content", "low", "high").union(
+        single.select("anchor", "content", "low", F.col("low").alias("high"))
+    )
 
 
 def _repeats(texts: DataFrame, length: int, large_group: int) -> DataFrame:
@@ -247,9 +251,12 @@ def _repeats(texts: DataFrame, length: int, large_group: int) -> DataFrame:
     first = F.shiftright("place", 2 * _OFFSET_BITS).cast("int")
     last = first + F.shiftright("place", _OFFSET_BITS).bitwiseAND(mask).cast("int")
     at = first + F.col("place").bitwiseAND(mask).cast("int")
+    # With stored anchors the join has nothing to do but join, and Spark can split an anchor of very many copies.
+    checkpoint_dir(texts.sparkSession)
+    several = anchors.where("n > 1").drop("n").checkpoint()
     # Most anchors are unique. What is left is read several times below, so it is stored.
     stored = scratch_path(texts.sparkSession, "stretches")
-    stretches.join(anchors.where("n > 1").drop("n"), "anchor").write.parquet(stored)
+    stretches.join(several, "anchor").write.parquet(stored)
     shared = texts.sparkSession.read.parquet(stored)
     alike = shared.where("alike").select("doc_key", first.alias("first"), last.alias("last"))
     differing = shared.where("not alike")
