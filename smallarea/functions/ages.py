@@ -17,7 +17,7 @@ AGE_BANDS: tuple[tuple[str, int, int | None], ...] = (
 )
 
 # An age label counts as a number when it is digits, optionally a point and more digits.
-NUMERIC_AGE_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+NUMERIC_AGE_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 UNKNOWN_BAND = "Unknown"
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smallarea.functions.values import ratio
-from smallarea.operators.relational import bounded_broadcast, sum_or_zero
+from smallarea.operators.relational import sum_or_zero
 
 AREA, ZONE = "area_id", "zone_id"
 
@@ -129,7 +129,7 @@ def unlinked_postal_rows(postal: DataFrame) -> DataFrame:
 
 
 def _mark_catchment(pairs: DataFrame, catchment: DataFrame) -> DataFrame:
-    zones = bounded_broadcast(catchment.select(F.col(ZONE)).distinct().withColumn("in_catchment", F.lit(True)))
+    zones = catchment.select(F.col(ZONE)).distinct().withColumn("in_catchment", F.lit(True))
     return pairs.join(zones, ZONE, "left").withColumn("in_catchment", F.coalesce("in_catchment", F.lit(False)))
 
 

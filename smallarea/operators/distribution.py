@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from smallarea.functions.ids import normalize_id
 from smallarea.functions.values import percent, ratio
 from smallarea.operators.crosswalk import AREA, ZONE
-from smallarea.operators.relational import bounded_broadcast, stack_dimensions, sum_or_zero
+from smallarea.operators.relational import stack_dimensions, sum_or_zero
 
 # The four index dimensions: output name and the index column holding its quintile (1 least, 5 most).
 DIMENSIONS: tuple[tuple[str, str], ...] = (
@@ -189,7 +189,7 @@ def quintile_frequencies(assigned: DataFrame, dimensions=DIMENSIONS) -> DataFram
 
 def catchment_index_profile(allocated: DataFrame, catchment: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
     """Method 3 for the catchment taken as one unit: share of its allocated population per quintile."""
-    zones = bounded_broadcast(catchment.select(ZONE).distinct())
+    zones = catchment.select(ZONE).distinct()
     inside = allocated.join(zones, ZONE, "left_semi")
     long = stack_dimensions(inside, ["allocated_pop"], dimensions)
     grouped = long.groupBy("dimension", "quintile").agg(sum_or_zero("allocated_pop").alias("amount"))
@@ -242,7 +242,7 @@ def catchment_method_comparison(
     catchment; method 3 takes the allocated rows in catchment zones. The
     catchment then stands in for a zone, so the per-zone operators apply.
     """
-    zones = bounded_broadcast(catchment.select(ZONE).distinct())
+    zones = catchment.select(ZONE).distinct()
     as_one = F.lit("catchment").alias(ZONE)
 
     def inside(df: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from smallarea.functions.ages import AGE_BANDS, age_label_band, band_names, parse_age
 from smallarea.functions.values import ratio, recode
-from smallarea.operators.relational import bounded_broadcast, drop_nulls
+from smallarea.operators.relational import broadcast_if_small, drop_nulls
 
 GROUP = ["region", "age_band", "sex"]
 PROJECTION_KEYS = ["year", "region_name", "age_band", "sex"]
@@ -66,7 +66,7 @@ def prepare_base(base: DataFrame, regions: DataFrame, sexes: Sequence[str] = SEX
     Rows of areas outside the projected regions are dropped; W and other sex
     codes are dropped, not recoded.
     """
-    lookup = bounded_broadcast(in_scope_regions(regions).select(F.col("region_code"), "region"))
+    lookup = in_scope_regions(regions).select(F.col("region_code"), "region")
     return (
         drop_nulls(base, ["area_id", "age_band", "sex", "pop"])
         .where(F.col("sex").isin(*sexes))
@@ -83,13 +83,13 @@ def baseline_totals(prepared: DataFrame) -> DataFrame:
     broadcast back rather than computed by a window, which would put every
     row of a group into one task.
     """
-    totals = bounded_broadcast(prepared.groupBy(*GROUP).agg(F.sum("pop").alias("baseline_pop")))
+    totals = prepared.groupBy(*GROUP).agg(F.sum("pop").alias("baseline_pop"))
     return prepared.join(totals, GROUP).select("area_id", "age_band", "sex", "pop", "region", "baseline_pop")
 
 
 def area_shares(prepared: DataFrame, control: DataFrame) -> DataFrame:
     """share = pop / control_pop of the area's region, band and sex; null without a positive control."""
-    lookup = bounded_broadcast(control.select(*GROUP, "control_pop"))
+    lookup = control.select(*GROUP, "control_pop")
     return prepared.join(lookup, GROUP, "left").select(
         "area_id", "region", "age_band", "sex", "pop", "control_pop", ratio("pop", "control_pop").alias("share")
     )
@@ -104,7 +104,7 @@ def baseline_shares(prepared: DataFrame) -> DataFrame:
 
 def with_region(normalized: DataFrame, regions: DataFrame) -> DataFrame:
     """Normalized rows with the short name of the in-scope region of the same long name, else null."""
-    lookup = bounded_broadcast(
+    lookup = (
         in_scope_regions(regions).where(F.col("region_name").isNotNull()).select("region_name", "region")
     )
     return normalized.join(lookup, "region_name", "left")
@@ -119,11 +119,11 @@ def disaggregate(normalized: DataFrame, shares: DataFrame, regions: DataFrame) -
     A projection row whose region, band and sex has no share row is kept once
     with null area, share and projected population.
     """
-    projected = bounded_broadcast(with_region(normalized, regions))
+    projected = broadcast_if_small(with_region(normalized, regions))
     paired = shares.select(*GROUP, "area_id", "share").join(projected, GROUP).withColumn(
         "projected_pop", F.col("pop") * F.col("share")
     )
-    share_keys = bounded_broadcast(shares.select(*GROUP).distinct())
+    share_keys = broadcast_if_small(shares.select(*GROUP).distinct())
     unmatched = (
         projected.join(share_keys, GROUP, "left_anti")
         .withColumn("area_id", F.lit(None).cast("string"))
@@ -155,7 +155,7 @@ def projection_region_map(projection: DataFrame, regions: DataFrame) -> DataFram
 
 def area_regions(base: DataFrame, regions: DataFrame, prefix_length: int = 4) -> DataFrame:
     """Every base area with its region code, its in-scope region (or null) and whether it is projected."""
-    lookup = bounded_broadcast(in_scope_regions(regions).select("region_code", "region"))
+    lookup = in_scope_regions(regions).select("region_code", "region")
     areas = base.where(F.col("area_id").isNotNull()).select("area_id").distinct()
     return (
         areas.withColumn("region_code", F.substring("area_id", 1, prefix_length))

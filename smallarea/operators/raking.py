@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from smallarea.functions.values import ratio
 from smallarea.operators.projection import GROUP
-from smallarea.operators.relational import bounded_broadcast
 
 # Most control groups the factors are carried for as literals; control tables hold regions × bands × sexes.
 MAX_GROUPS = 100_000
@@ -42,7 +41,7 @@ def raking_cells(prepared: DataFrame, control: DataFrame, population: DataFrame)
     scaled within each region so they sum to the control total over the
     groups that keep cells.
     """
-    controls = bounded_broadcast(control.select(*GROUP, "control_pop"))
+    controls = control.select(*GROUP, "control_pop")
     targets = population.distinct().groupBy("area_id").agg(F.sum("pop").alias("target"))
     cells = (
         prepared.where(F.col("pop") > 0)
@@ -51,9 +50,9 @@ def raking_cells(prepared: DataFrame, control: DataFrame, population: DataFrame)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     kept_groups = cells.select(*GROUP, "control_pop").distinct()
-    region_control = bounded_broadcast(kept_groups.groupBy("region").agg(F.sum("control_pop").alias("region_control")))
+    region_control = kept_groups.groupBy("region").agg(F.sum("control_pop").alias("region_control"))
     area_targets = cells.select("area_id", "region", "target").distinct()
-    region_targets = bounded_broadcast(area_targets.groupBy("region").agg(F.sum("target").alias("region_target")))
+    region_targets = area_targets.groupBy("region").agg(F.sum("target").alias("region_target"))
     scale = ratio("region_control", "region_target")
     return (
         cells.join(region_control, "region")
@@ -89,11 +88,12 @@ class RakeResult:
         return self.fitted.select("area_id", "region", "age_band", "sex", "pop", "raked_pop")
 
 
-def rake(cells: DataFrame, tolerance: float = 1e-10, max_rounds: int = 500) -> RakeResult:
+def rake(cells: DataFrame, tolerance: float = 1e-10, max_rounds: int = 10_000) -> RakeResult:
     """Fit raked_pop = pop × f(area) × g(group) to both margins by alternating rescaling.
 
-    ``max_error`` is the largest relative error left on the area targets;
-    the group controls are met exactly by the last rescaling.
+    ``max_error`` is the largest relative error left on the area targets, at
+    most ``tolerance``; the group controls are met exactly by the last
+    rescaling. Cells whose error is still larger after ``max_rounds`` are an error.
     """
     stable = cells.repartition("area_id").sortWithinPartitions("area_id").persist(StorageLevel.MEMORY_AND_DISK)
     groups = stable.select("group_key").distinct().limit(MAX_GROUPS + 1).collect()
@@ -132,6 +132,8 @@ def rake(cells: DataFrame, tolerance: float = 1e-10, max_rounds: int = 500) -> R
             break
         g_prev, g = g, {r.group_key: (r.c / r.s if r.s else 0.0) for r in sums}
         rounds += 1
+    else:
+        raise RuntimeError(f"after {max_rounds} rounds of raking an area still misses its target by {error:.3g} of it")
     last_f = area_factor(g_prev if g_prev is not None else g)
     fitted = stable.withColumn("raked_pop", F.col("pop") * last_f * factor(g))
     return RakeResult(fitted, rounds, error, stable)

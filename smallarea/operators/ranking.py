@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smallarea.functions.values import ratio
-from smallarea.operators.relational import bounded_broadcast, sum_or_zero
+from smallarea.operators.relational import sum_or_zero
 from smallarea.session import checkpoint_dir
 
 _ROW_BITS = 33
@@ -56,7 +56,7 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[
         "group_size", F.sum("_n").over(whole)
     )
     keys = [f"_key{i}" for i in range(len(group_cols))]
-    runs = bounded_broadcast(
+    runs = (
         runs.select(
             *[F.col(c).alias(k) for c, k in zip(group_cols, keys)],
             F.col("_part").alias("_run_part"),
@@ -86,7 +86,7 @@ def largest_remainder(df: DataFrame, group_cols: Sequence[str], value: str, tie_
     targets = ranked.groupBy(*group_cols).agg(
         (F.floor(exact_sum + F.lit(0.5)).cast("bigint") - F.sum("_floor")).alias("_extra")
     )
-    with_extra = ranked.join(bounded_broadcast(targets), list(group_cols))
+    with_extra = ranked.join(targets, list(group_cols))
     units = F.when(F.col("position") <= F.col("_extra"), F.lit(1)).otherwise(F.lit(0))
     return with_extra.withColumn(out, F.col("_floor") + units).drop("_floor", "_frac", "_extra", "position", "group_size")
 

@@ -1,16 +1,15 @@
-"""Shared relational steps: header cleanup, column checks, bounded broadcasts,
-null-aware sums and the long/wide reshapes every job uses."""
+"""Shared relational steps: header cleanup, column checks, null-aware sums and the long/wide reshapes every job uses."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Row limit under which a lookup side is broadcast to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
+
+# Size up to which a table may be sent to every task.
+BROADCAST_MAX_BYTES = 32 << 20
 
 
 def clean_headers(df: DataFrame) -> DataFrame:
@@ -39,19 +38,15 @@ def drop_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(cond) if cond is not None else df
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if its rows, written out, take ``max_bytes`` at most.
 
-    The size is checked with a limited count, so a side that outgrows the
-    bound falls back to a shuffle join instead of filling executor memory.
-    A side that passes is kept cached, so the join reads the rows the check
-    computed instead of computing them again.
+    For tables that join on a few dozen keys, where a shuffle would leave most
+    tasks without work. A larger table is returned as it is, for Spark to join
+    as it sees fit. Nothing is cached, so later calls see changed files.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def sum_or_zero(column: str | Column) -> Column:

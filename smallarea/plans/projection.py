@@ -146,6 +146,5 @@ def run_projection_job(
         proj.normalize_projection(projection), proj.area_shares(proj.prepare_base(base, regions), control), regions
     )
     write_csv(projected, out_path)
-    written = projected.sparkSession.read.option("header", True).schema(projected.schema).csv(out_path)
-    rollup = quality.projection_rollup(written)
+    rollup = quality.projection_rollup(projected)
     return ProjectionRun(out_path, [r.asDict() for r in rollup.collect()])

@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Text is written and read as it is, and an empty text (quoted) stays apart from null (nothing at all).
+_WRITE = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_READ = _WRITE | {"nullValue": "\u0000"}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV files with a header row; a declared schema skips inference."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**_READ)
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -26,7 +31,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header and no row index, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**_WRITE).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -41,6 +46,6 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], fmt: str
     """
     writer = df.write.mode("overwrite").partitionBy(*columns)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**_WRITE).csv(path)
     else:
         writer.format(fmt).save(path)

@@ -1,14 +1,17 @@
-"""Declared schemas of the input tables and a reader that applies them.
+"""Declared column types of the input tables and a reader that applies them.
 
-Reading with a declared schema skips inference, fixes the types the
-operators expect, and lets Parquet prune columns and push filters down.
+A table keeps the columns that its file has, so that checks for missing ones
+see what is really there; declared columns get the types the operators expect.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from smallarea.operators.relational import clean_headers
+
 S, L, I, D, B = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.BooleanType()
 
 
@@ -63,6 +66,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def as_declared(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with clean headers, and the columns declared for table ``name`` in their declared types."""
+    declared = {field.name: field.dataType for field in SCHEMAS[name]}
+    # Columns that are right already stay untouched, so that Spark recognises repeated scans as one.
+    clean = df if clean_headers(df).columns == df.columns else clean_headers(df)
+    others = {f.name: declared[f.name] for f in clean.schema if declared.get(f.name, f.dataType) != f.dataType}
+    return clean.withColumns({column: F.col(f"`{column}`").cast(kind) for column, kind in others.items()}) if others else clean
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` with the table's declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read ``<tables_dir>/<name>.parquet`` with its own columns, declared ones in their declared types."""
+    return as_declared(spark.read.parquet(table_path(tables_dir, name)), name)

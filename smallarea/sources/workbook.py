@@ -95,10 +95,16 @@ def decode_workbook(path: str, content: bytes, wanted: Sequence[str | int] | Non
         strings = _shared_strings(archive)
         for position, name, part in _selected(_sheets(archive), wanted):
             with archive.open(part) as stream:
-                row_number = 0
-                for _, element in ET.iterparse(stream, events=("end",)):
+                row_number = col = 0
+                for event, element in ET.iterparse(stream, events=("start", "end")):
                     if element.tag == f"{_MAIN}row":
-                        element.clear()
+                        if event == "start":
+                            # Rows and cells without a reference follow the one before.
+                            row_number, col = int(element.get("r") or row_number + 1), 0
+                        else:
+                            element.clear()
+                        continue
+                    if event == "start":
                         continue
                     if element.tag != f"{_MAIN}c":
                         continue
@@ -118,7 +124,7 @@ def decode_workbook(path: str, content: bytes, wanted: Sequence[str | int] | Non
                         letters, digits = _CELL_REF.match(ref).groups()
                         col, row_number = column_number(letters), int(digits)
                     else:
-                        col = 0
+                        col += 1
                     if value is not None:
                         yield (path, name, position, row_number, col, value)
 

@@ -9,7 +9,9 @@ Every few batches the current table is also written whole as a snapshot
 (``<log>_snapshots/batch_id=<n>``). Readers start from the newest snapshot
 and add only the batches after it, which Spark selects by partition
 pruning, so the work of a read stays bounded by the table's size plus a few
-batches instead of growing with the age of the stream.
+batches instead of growing with the age of the stream. A snapshot counts from
+the moment a row in a table of its own (``<log>_published``) says that it is
+whole; one that a stop left half-written is never read, and is written again.
 """
 
 from __future__ import annotations
@@ -41,22 +43,26 @@ def snapshots_path(log_path: str) -> str:
     return f"{log_path.rstrip('/')}_snapshots"
 
 
+def published_path(log_path: str) -> str:
+    return f"{log_path.rstrip('/')}_published"
+
+
 def write_batch(changes: DataFrame, log_path: str, batch_id: int) -> None:
     """Write one batch's changed rows, replacing an earlier attempt of the same batch."""
     changes.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch_id={batch_id}")
 
 
-def latest_snapshot(spark: SparkSession, log_path: str, schema: T.StructType, up_to: int | None = None) -> int | None:
-    """Batch id of the newest snapshot (at or before ``up_to``), or None."""
-    snaps = _read(spark, snapshots_path(log_path), schema)
+def latest_snapshot(spark: SparkSession, log_path: str, up_to: int | None = None) -> int | None:
+    """Batch id of the newest whole snapshot (at or before ``up_to``), or None."""
+    whole = _read(spark, published_path(log_path), T.StructType([T.StructField("whole", T.BooleanType())]))
     if up_to is not None:
-        snaps = snaps.where(F.col("batch_id") <= up_to)
-    return snaps.agg(F.max("batch_id")).first()[0]
+        whole = whole.where(F.col("batch_id") <= up_to)
+    return whole.agg(F.max("batch_id")).first()[0]
 
 
 def read_log(spark: SparkSession, log_path: str, schema: T.StructType, up_to: int | None = None) -> DataFrame:
     """The newest snapshot (as of ``up_to``) and every logged batch after it, with their batch ids."""
-    snap = latest_snapshot(spark, log_path, schema, up_to)
+    snap = latest_snapshot(spark, log_path, up_to)
     log = _read(spark, log_path, schema)
     if up_to is not None:
         log = log.where(F.col("batch_id") <= up_to)
@@ -83,9 +89,12 @@ def maybe_snapshot(
 ) -> None:
     """Write the current table as of ``batch_id`` as a snapshot, every ``every`` batches.
 
-    A replayed batch rewrites the same snapshot folder with the same rows.
+    A replayed batch leaves a whole snapshot alone and writes a partial one
+    again, from the snapshots before it.
     """
-    if every <= 0 or batch_id % every != every - 1:
+    if every <= 0 or batch_id % every != every - 1 or latest_snapshot(spark, log_path, batch_id) == batch_id:
         return
     table = current(read_log(spark, log_path, schema, up_to=batch_id), keys, values)
     table.write.mode("overwrite").parquet(f"{snapshots_path(log_path)}/batch_id={batch_id}")
+    mark = spark.range(1).select(F.lit(True).alias("whole")).coalesce(1)
+    mark.write.mode("overwrite").parquet(f"{published_path(log_path)}/batch_id={batch_id}")
