@@ -1,8 +1,7 @@
 """Census extracts: requested variables for requested areas, and age-sex counts reshaped into base rows.
 
-The variable catalog decides the output columns, so it is read on the
-driver; it is a bounded list (one row per census variable) and is checked
-before use. The census table itself stays distributed: the extract is a
+The variable catalog decides the output columns, so its rows about columns of
+the census are read on the driver, which holds those columns anyway. The census table itself stays distributed: the extract is a
 semi-join and a projection, and the age-sex reshaping is a per-row
 expression followed by a stack, with no shuffle at all, because the census
 holds one row per area.
@@ -19,27 +18,31 @@ from pyspark.sql import functions as F
 from smallarea.functions.ages import AGE_BANDS
 from smallarea.operators.crosswalk import AREA
 
-# Most catalog rows read onto the driver; a census has hundreds of variables, not millions.
-CATALOG_MAX_ROWS = 100_000
+# How many of the variables that a census lacks an error names.
+NAMED_IN_ERRORS = 20
 
 
-def _catalog_rows(catalog: DataFrame, *columns: str) -> list:
-    rows = catalog.select(*columns).distinct().limit(CATALOG_MAX_ROWS + 1).collect()
-    if len(rows) > CATALOG_MAX_ROWS:
-        raise ValueError(f"variable catalog exceeds {CATALOG_MAX_ROWS} rows")
-    return rows
+def _catalog_rows(catalog: DataFrame, census: DataFrame, *columns: str) -> list:
+    """Catalog rows about columns of the census, in code order."""
+    known = catalog.where(F.col("variable").isin(*census.columns)).select("variable", *columns).distinct()
+    return sorted(known.collect(), key=lambda row: row.variable)
 
 
-def requested_variables(catalog: DataFrame) -> list[str]:
-    """Distinct requested variable codes, in code order."""
-    rows = _catalog_rows(catalog.where(F.col("requested")), "variable")
-    return sorted(r.variable for r in rows)
+def _require_in_census(catalog: DataFrame, census: DataFrame) -> None:
+    unknown = catalog.where(~F.col("variable").isin(*census.columns)).select("variable").distinct()
+    check_variables(census, [r.variable for r in unknown.orderBy("variable").take(NAMED_IN_ERRORS)])
+
+
+def requested_variables(catalog: DataFrame, census: DataFrame) -> list[str]:
+    """Distinct requested variable codes, in code order; one that the census lacks is an error."""
+    requested = catalog.where(F.col("requested"))
+    _require_in_census(requested, census)
+    return [r.variable for r in _catalog_rows(requested, census)]
 
 
 def count_variables(catalog: DataFrame, census: DataFrame) -> list[str]:
     """Variables counted in persons or households (unit ``count``) that the census holds, in code order."""
-    rows = _catalog_rows(catalog.where(F.col("unit") == "count"), "variable")
-    return sorted(r.variable for r in rows if r.variable in census.columns)
+    return [r.variable for r in _catalog_rows(catalog.where(F.col("unit") == "count"), census)]
 
 
 def check_variables(census: DataFrame, variables: Sequence[str]) -> None:
@@ -59,6 +62,31 @@ def census_extract(census: DataFrame, areas: DataFrame, variables: Sequence[str]
     return census.join(requested, AREA, "left_semi").select(AREA, *variables)
 
 
+def labelled_extract(census: DataFrame, areas: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The requested variables of the requested areas, one row each, with the catalog's label and unit."""
+    requested = catalog.where(F.col("requested"))
+    _require_in_census(requested, census)
+    rows = _catalog_rows(requested, census, "label", "unit")
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(r.variable).alias("variable"),
+                F.lit(r.label).alias("label"),
+                F.lit(r.unit).alias("unit"),
+                F.col(r.variable).cast("double").alias("value"),
+            )
+            for r in rows
+        ]
+    )
+    return census_extract(census, areas, [r.variable for r in rows]).select(AREA, F.inline(cells))
+
+
+def with_labelled_headers(extract: DataFrame, catalog: DataFrame) -> DataFrame:
+    """An extract whose columns are headed by code and label, such as ``v_100: Total population``."""
+    labels = {r.variable: r.label for r in _catalog_rows(catalog, extract, "label")}
+    return extract.toDF(*[f"{c}: {labels[c]}" if c in labels else c for c in extract.columns])
+
+
 @dataclass(frozen=True)
 class AgeSexVariable:
     variable: str
@@ -67,11 +95,11 @@ class AgeSexVariable:
     age_hi: int
 
 
-def age_sex_variables(catalog: DataFrame) -> list[AgeSexVariable]:
-    """Catalog variables with a sex and an age range; the others are not age-sex counts."""
+def age_sex_variables(catalog: DataFrame, census: DataFrame) -> list[AgeSexVariable]:
+    """Catalog variables with a sex and an age range, the others being no age-sex counts; one that the census lacks is an error."""
     complete = catalog.where(F.col("sex").isNotNull() & F.col("age_lo").isNotNull() & F.col("age_hi").isNotNull())
-    rows = _catalog_rows(complete, "variable", "sex", "age_lo", "age_hi")
-    return sorted((AgeSexVariable(r.variable, r.sex, r.age_lo, r.age_hi) for r in rows), key=lambda v: v.variable)
+    _require_in_census(complete, census)
+    return [AgeSexVariable(*row) for row in _catalog_rows(complete, census, "sex", "age_lo", "age_hi")]
 
 
 def band_of_range(lo: int, hi: int, bands=AGE_BANDS) -> str:
@@ -101,8 +129,7 @@ def _sum_present(columns: Sequence[str]) -> Column:
 
 def census_to_base(census: DataFrame, catalog: DataFrame, bands=AGE_BANDS) -> DataFrame:
     """Base rows (area, band, sex, pop) from the census's wide age-sex counts, nulls counted as 0."""
-    groups = band_sex_groups(age_sex_variables(catalog), bands)
-    check_variables(census, [v for vs in groups.values() for v in vs])
+    groups = band_sex_groups(age_sex_variables(catalog, census), bands)
     cells = F.array(
         *[
             F.struct(F.lit(band).alias("age_band"), F.lit(sex).alias("sex"), _sum_present(vs).alias("pop"))
@@ -114,9 +141,8 @@ def census_to_base(census: DataFrame, catalog: DataFrame, bands=AGE_BANDS) -> Da
 
 def census_population(census: DataFrame, catalog: DataFrame, bands=AGE_BANDS) -> DataFrame:
     """Area population as the sum of its age-sex counts; census rounding is kept."""
-    groups = band_sex_groups(age_sex_variables(catalog), bands)
+    groups = band_sex_groups(age_sex_variables(catalog, census), bands)
     variables = [v for vs in groups.values() for v in vs]
-    check_variables(census, variables)
     return census.select(AREA, _sum_present(variables).alias("pop"))
 
 
@@ -152,3 +178,12 @@ CENSUS_PULL_SQL = (
     + ", ".join([f"v_{n}" for n in range(100, 125)] + ["v_130", "v_131", "v_132", "v_133"])
     + " FROM census_profile WHERE area_id IN (SELECT area_id FROM requested_areas)"
 )
+
+LABELLED_EXTRACT_SQL = """
+WITH long AS (
+    SELECT * FROM (SELECT area_id, CAST(COLUMNS(* EXCLUDE (area_id)) AS DOUBLE) FROM census_profile)
+    UNPIVOT INCLUDE NULLS (value FOR variable IN (COLUMNS(* EXCLUDE (area_id))))
+)
+SELECT area_id, variable, label, unit, value FROM long JOIN census_variables USING (variable)
+WHERE requested AND area_id IN (SELECT area_id FROM requested_areas)
+"""

@@ -37,7 +37,7 @@ def _total(columns: list[str]) -> Column:
 
 def census_features(census: DataFrame, catalog: DataFrame) -> tuple[DataFrame, list[str]]:
     """Per area: each age-sex count as a share of the age-sex total, dependent and working totals and their ratio."""
-    variables = [v for v in age_sex_variables(catalog) if v.variable in census.columns]
+    variables = age_sex_variables(catalog.where(F.col("variable").isin(*census.columns)), census)
     dependent = [v.variable for v in variables if band_of_range(v.age_lo, v.age_hi) in DEPENDENT_BANDS]
     working = [v.variable for v in variables if band_of_range(v.age_lo, v.age_hi) in WORKING_BANDS]
     total = _total([v.variable for v in variables])

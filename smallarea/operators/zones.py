@@ -118,7 +118,7 @@ def catchment_dependency_ratio(
     return zone_dependency_ratio(as_zone, young, working, old).drop(ZONE)
 
 
-def _long_by_variable(wide: DataFrame, keys: Sequence[str], variables: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def long_by_variable(wide: DataFrame, keys: Sequence[str], variables: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Unpivot per-variable aggregate columns named ``<variable>__<field>`` into one row per variable."""
     cells = F.array(
         *[
@@ -141,7 +141,7 @@ def census_zone_allocation(census: DataFrame, variables: Sequence[str], crosswal
         aggs.append(sum_or_zero(F.col(v) * F.col("weight")).alias(f"{v}__value"))
         aggs.append(F.count_if(F.col(v).isNull()).alias(f"{v}__n_missing"))
     wide = joined.groupBy(ZONE).agg(*aggs)
-    return _long_by_variable(wide, [ZONE], variables, ["value", "n_missing"])
+    return long_by_variable(wide, [ZONE], variables, ["value", "n_missing"])
 
 
 def catchment_census_totals(census: DataFrame, variables: Sequence[str], catchment_areas: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def catchment_census_totals(census: DataFrame, variables: Sequence[str], catchme
         aggs.append(sum_or_zero(F.col(v) * F.col("catchment_weight")).alias(f"{v}__value"))
         aggs.append(F.count_if(F.col(v).isNull()).alias(f"{v}__n_missing"))
     wide = joined.agg(*aggs)
-    long = _long_by_variable(wide, ["n_areas"], variables, ["value", "n_missing"])
+    long = long_by_variable(wide, ["n_areas"], variables, ["value", "n_missing"])
     return long.select("variable", "value", "n_areas", "n_missing")
 
 

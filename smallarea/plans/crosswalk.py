@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from smallarea.operators import crosswalk as cw
+from smallarea.operators import dated_links
 from smallarea.operators.graph import zone_clusters as _zone_clusters
 from smallarea.operators.relational import clean_headers, require_columns
 from smallarea.sources.files import write_csv, write_parquet
@@ -77,6 +78,16 @@ def zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _zone_clusters(_postal(spark, tables_dir))
 
 
+def postal_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per published postal file, its new, corrected, withdrawn and restated links."""
+    return dated_links.postal_file_report(read_table(spark, tables_dir, "postal_updates"))
+
+
+def crosswalk_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every area-to-zone weight with the dates between which it held."""
+    return dated_links.crosswalk_history(read_table(spark, tables_dir, "postal_updates"))
+
+
 @dataclass
 class CrosswalkRun:
     """What the crosswalk job wrote and reported."""

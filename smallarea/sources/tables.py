@@ -46,6 +46,10 @@ HEALTH_REGIONS = _schema(("region_code", S), ("region", S), ("region_name", S),
 CATCHMENT_ZONES = _schema(("zone_id", S))
 CONTROL_TOTALS = _schema(("region", S), ("age_band", S), ("sex", S), ("control_pop", L))
 POP_PROJECTION = _schema(("year", I), ("region_name", S), ("age_label", S), ("sex", S), ("pop", L))
+CENSUS_HISTORY = _schema(("area_id", S), ("census_year", I), *[(f.name, f.dataType) for f in CENSUS_PROFILE.fields[1:]])
+POSTAL_UPDATES = _schema(
+    ("link_id", L), ("file_date", T.DateType()), ("postal_code", S), ("area_id", S), ("zone_id", S), ("withdrawn", B)
+)
 
 SCHEMAS: dict[str, T.StructType] = {
     "postal_codes": POSTAL_CODES,
@@ -59,6 +63,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "catchment_zones": CATCHMENT_ZONES,
     "control_totals": CONTROL_TOTALS,
     "pop_projection": POP_PROJECTION,
+    "census_history": CENSUS_HISTORY,
+    "postal_updates": POSTAL_UPDATES,
 }
 
 

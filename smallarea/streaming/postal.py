@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from smallarea.functions.values import ratio
-from smallarea.sources.tables import POSTAL_CODES
+from smallarea.sources.tables import POSTAL_CODES, POSTAL_UPDATES
 from smallarea.streaming import upsert_log
 
 PAIR_SCHEMA = T.StructType(
@@ -41,13 +41,15 @@ CROSSWALK_SCHEMA = T.StructType(
 )
 
 
-def postal_stream(spark: SparkSession, path: str, base_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def postal_stream(
+    spark: SparkSession, path: str, base_path: str | None = None, max_files_per_trigger: int | None = None, schema: T.StructType = POSTAL_CODES
+) -> DataFrame:
     """Postal rows read as a stream of Parquet files with the table's declared schema.
 
     ``path`` may be a folder or a glob; ``base_path`` is the folder a glob
     is relative to.
     """
-    reader = spark.readStream.schema(POSTAL_CODES)
+    reader = spark.readStream.schema(schema)
     if base_path:
         reader = reader.option("basePath", base_path)
     if max_files_per_trigger:
@@ -129,7 +131,8 @@ def run_crosswalk_stream(
         changed = batch.select("zone_id", "area_id", "n_rows")
         upsert_log.write_batch(changed, pair_log, batch_id)
         log = upsert_log.read_log(spark, pair_log, PAIR_SCHEMA, up_to=batch_id)
-        touched = changed.select("area_id").distinct()
+        # Read from the log, as using the batch again would run its aggregation again.
+        touched = log.where(F.col("batch_id") == batch_id).select("area_id").distinct()
         pairs = upsert_log.current(log.join(touched, "area_id", "left_semi"), ["area_id", "zone_id"], ["n_rows"])
         weights = (
             pairs.withColumn("total_codes", F.sum("n_rows").over(Window.partitionBy("area_id")))
@@ -163,6 +166,57 @@ def streamed_crosswalk(spark: SparkSession, state_root: str) -> DataFrame:
     return upsert_log.current(log, ["area_id", "zone_id"], ["n_codes", "total_codes", "weight"])
 
 
+LINK_SCHEMA = T.StructType([f for f in POSTAL_UPDATES.fields if f.name in ("link_id", "area_id", "zone_id", "withdrawn")])
+LINK_VALUES = ["area_id", "zone_id", "withdrawn"]
+PAIR_VALUES = ["n_links", "total_links"]
+CORRECTED_SCHEMA = T.StructType(CROSSWALK_SCHEMA.fields[:2] + [T.StructField(name, T.LongType()) for name in PAIR_VALUES])
+
+
+def run_corrected_crosswalk_stream(
+    updates: DataFrame,
+    state_root: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+    snapshot_every: int = upsert_log.SNAPSHOT_EVERY,
+) -> StreamingQuery:
+    """Keep the crosswalk right while dated files bring corrections, withdrawals and late rows.
+
+    The state store holds each link's row of the latest file, so a late row of
+    an earlier file changes nothing. Each batch counts the links of every area
+    that one of its links is or was in; a pair left without links is logged
+    with a count of 0, which deletes it for readers.
+    """
+    state = F.max_by(F.struct(*LINK_VALUES), "file_date").alias("state")
+    links = updates.groupBy("link_id").agg(state).select("link_id", "state.*")
+    link_log, crosswalk_log = f"{state_root}/links", f"{state_root}/crosswalk"
+    pair = ["area_id", "zone_id"]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        upsert_log.write_batch(batch, link_log, batch_id)
+        log = upsert_log.read_log(spark, link_log, LINK_SCHEMA, up_to=batch_id)
+        moved = log.where(F.col("batch_id") == batch_id).select("link_id")
+        touched = log.join(moved, "link_id", "left_semi").select("area_id").distinct()
+        now = upsert_log.current(log, ["link_id"], LINK_VALUES).where(~F.col("withdrawn")).join(touched, "area_id", "left_semi")
+        counts = now.groupBy(*pair).agg(F.count(F.lit(1)).alias("n_links"))
+        counts = counts.withColumn("total_links", F.sum("n_links").over(Window.partitionBy("area_id")))
+        before = upsert_log.read_log(spark, crosswalk_log, CORRECTED_SCHEMA, up_to=batch_id - 1).join(touched, "area_id", "left_semi")
+        emptied = before.select(*pair, *[F.lit(0).cast("bigint").alias(v) for v in PAIR_VALUES])
+        changed = counts.where(F.col("zone_id").isNotNull()).unionByName(emptied).groupBy(*pair).agg(*[F.max(v).alias(v) for v in PAIR_VALUES])
+        upsert_log.write_batch(changed, crosswalk_log, batch_id)
+        upsert_log.maybe_snapshot(spark, link_log, LINK_SCHEMA, ["link_id"], LINK_VALUES, batch_id, snapshot_every)
+        upsert_log.maybe_snapshot(spark, crosswalk_log, CORRECTED_SCHEMA, pair, PAIR_VALUES, batch_id, snapshot_every)
+
+    return _start(links, sink, f"{state_root}/checkpoint", available_now, processing_time)
+
+
+def corrected_crosswalk(spark: SparkSession, state_root: str) -> DataFrame:
+    """The crosswalk of the links as they now stand."""
+    log = upsert_log.read_log(spark, f"{state_root}/crosswalk", CORRECTED_SCHEMA)
+    pairs = upsert_log.current(log, ["area_id", "zone_id"], PAIR_VALUES).where(F.col("n_links") > 0)
+    return pairs.withColumn("weight", ratio("n_links", "total_links"))
+
+
 # DuckDB statement of the per-zone counts the stream converges to, over the postal table.
 STREAMED_ZONE_COUNTS_SQL = """
 SELECT zone_id, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT area_id) AS BIGINT) AS n_areas,

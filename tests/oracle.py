@@ -20,6 +20,8 @@ TABLES = [
     "catchment_zones",
     "control_totals",
     "pop_projection",
+    "census_history",
+    "postal_updates",
 ]
 
 
@@ -41,6 +43,8 @@ def _norm(value):
             return None
     except (TypeError, ValueError):
         pass
+    if isinstance(value, pd.Timestamp) and value == value.normalize():
+        return value.date()
     if hasattr(value, "item"):
         return value.item()
     return value
