@@ -103,6 +103,12 @@ def dominant_zone(postal: DataFrame) -> DataFrame:
     )
 
 
+def dominant_in_crosswalk(crosswalk: DataFrame) -> DataFrame:
+    """``dominant_zone`` from a finished crosswalk."""
+    first = F.min(F.struct((-F.col("n_codes")).alias("rank"), ZONE, "n_codes", "total_codes")).alias("first")
+    return crosswalk.groupBy(AREA).agg(first).select(AREA, f"first.{ZONE}", "first.n_codes", "first.total_codes")
+
+
 def weight_shortfall_areas(postal: DataFrame) -> DataFrame:
     """Areas with some null-zone rows, whose crosswalk weights therefore sum to under one."""
     return (

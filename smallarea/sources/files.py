@@ -19,13 +19,13 @@ _WRITE = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhite
 _READ = _WRITE | {"nullValue": "\u0000"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV files with a header row; a declared schema skips inference."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = True) -> DataFrame:
+    """Read CSV files with a header row, with a declared schema, inferred types or (without ``infer``) as text."""
     reader = spark.read.options(**_READ)
     if schema is not None:
         reader = reader.schema(schema)
     else:
-        reader = reader.option("inferSchema", True)
+        reader = reader.option("inferSchema", infer)
     return reader.csv(path)
 
 

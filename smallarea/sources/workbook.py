@@ -19,18 +19,17 @@ from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from smallarea.session import scratch_path
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
-# Most header columns a sheet may have when turned wide; a sheet has at most 16,384 columns.
-MAX_HEADER_COLUMNS = 16_384
-
 CELL_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType(), False),
@@ -175,21 +174,45 @@ def read_workbook_cells(
     return files.mapInArrow(decode, CELL_SCHEMA)
 
 
-def sheet_table(cells: DataFrame, header_row: int = 1) -> DataFrame:
+def _headers(cells: DataFrame, header_row: int) -> DataFrame:
+    """Cleaned header names by sheet and column; where a name repeats, the second becomes ``name_2`` and so on."""
+    clean = cells.where(F.col("row") == header_row).select("path", "sheet", "col", F.regexp_replace(F.trim("value"), " ", "_").alias("name"))
+    nth = F.row_number().over(Window.partitionBy("path", "sheet", "name").orderBy("col"))
+    return clean.withColumn("nth", nth).select(
+        "path", "sheet", "col", F.when(F.col("nth") == 1, F.col("name")).otherwise(F.concat_ws("_", "name", "nth")).alias("name")
+    )
+
+
+def sheet_table(cells: DataFrame, header_row: int = 1, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per sheet row below the header, one string column per header name.
 
     Header names are cleaned (outer whitespace stripped, inner spaces to
-    underscores). The header list is read on the driver: it is bounded by
-    the columns of a sheet, and it fixes the output schema.
+    underscores). ``columns`` picks some of them, and each sheet must then
+    have them all. Without it, the names are read first, as they fix the
+    output schema.
     """
-    headers = cells.where(F.col("row") == header_row).select(
-        "path", "sheet", "col", F.regexp_replace(F.trim("value"), " ", "_").alias("name")
-    )
-    names = [
-        r.name
-        for r in headers.select("name").distinct().orderBy("name").limit(MAX_HEADER_COLUMNS + 1).collect()
-    ]
-    if len(names) > MAX_HEADER_COLUMNS:
-        raise ValueError(f"sheets have more than {MAX_HEADER_COLUMNS} distinct header names")
+    headers = _headers(cells, header_row)
+    if columns:
+        names = list(columns)
+        per_sheet = headers.groupBy("path", "sheet").agg(F.collect_set("name").alias("found"))
+        absent = F.array_except(F.array(*[F.lit(c) for c in names]), "found")
+        lacking = per_sheet.select("path", "sheet", absent.alias("absent")).where(F.size("absent") > 0).first()
+        if lacking:
+            raise ValueError(f"sheet {lacking.sheet} of {lacking.path} lacks required column(s): {', '.join(lacking.absent)}")
+    else:
+        names = [r.name for r in headers.select("name").distinct().orderBy("name").collect()]
     body = cells.where(F.col("row") > header_row).join(headers, ["path", "sheet", "col"])
     return body.groupBy("path", "sheet", "row").pivot("name", names).agg(F.first("value"))
+
+
+def read_sheets(spark: SparkSession, folder: str, sheet: str | int, columns: Sequence[str]) -> DataFrame:
+    """The named columns, as text, of one sheet (by name or 1-based position) of every workbook under ``folder``.
+
+    Workbooks are decoded once, to a table in the session's shared folder.
+    """
+    path = scratch_path(spark, "cells")
+    read_workbook_cells(spark, folder, [sheet]).write.parquet(path)
+    cells = spark.read.parquet(path)
+    if cells.isEmpty():
+        raise ValueError(f"no workbook under {folder} has anything on sheet {sheet}")
+    return sheet_table(cells, columns=columns).select(*columns)

@@ -6,7 +6,7 @@ import zipfile
 
 import pytest
 
-from smallarea.sources.workbook import column_number, read_workbook_cells, sheet_table
+from smallarea.sources.workbook import CELL_SCHEMA, column_number, read_workbook_cells, sheet_table
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -88,3 +88,11 @@ def test_sheet_table(spark, folder):
     assert len(table) == 4
     first = table[(table["row"] == 2)].iloc[0]
     assert first["area"] == "r1" and first["band"] is None and first["Total_Pop"] == "40"
+
+
+def test_repeated_and_missing_headers(spark):
+    rows = [("p", "s", 1, 1, 1, " an id "), ("p", "s", 1, 1, 2, "n"), ("p", "s", 1, 1, 3, "n"), ("p", "s", 1, 2, 1, " 01"), ("p", "s", 1, 2, 3, "")]
+    cells = spark.createDataFrame(rows, CELL_SCHEMA)
+    assert [tuple(r) for r in sheet_table(cells).select("an_id", "n", "n_2").collect()] == [(" 01", None, "")]
+    with pytest.raises(ValueError, match="total"):
+        sheet_table(cells, columns=["an_id", "total"])
