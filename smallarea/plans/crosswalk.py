@@ -10,7 +10,7 @@ from smallarea.operators import crosswalk as cw
 from smallarea.operators import dated_links
 from smallarea.operators.graph import zone_clusters as _zone_clusters
 from smallarea.operators.relational import clean_headers, require_columns
-from smallarea.sources.files import write_csv, write_parquet
+from smallarea.sources.files import read_csv, write_csv, write_parquet
 from smallarea.sources.tables import read_table
 
 
@@ -109,7 +109,7 @@ def run_crosswalk_job(postal: DataFrame, catchment: DataFrame, out_path: str) ->
     crosswalk = cw.build_crosswalk(postal)
     write_csv(crosswalk, out_path)
     summary = cw.crosswalk_summary(postal, catchment).first().asDict()
-    preview = [row.asDict() for row in cw.crosswalk_preview(crosswalk).collect()]
+    preview = [row.asDict() for row in cw.crosswalk_preview(read_csv(postal.sparkSession, out_path, crosswalk.schema)).collect()]
     return CrosswalkRun(out_path, summary, preview)
 
 
