@@ -215,13 +215,14 @@ def index_coverage_by_zone(allocated: DataFrame, dimensions=DIMENSIONS) -> DataF
     )
 
 
-def straddler_impact(allocated: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Per zone, the share of allocated population coming from areas split across zones."""
-    straddlers = (
-        crosswalk.groupBy(AREA).agg(F.count(F.lit(1)).alias("n_zones")).where(F.col("n_zones") > 1).select(AREA)
-    )
-    flagged = allocated.join(straddlers.withColumn("straddles", F.lit(True)), AREA, "left")
-    split = F.col("straddles").isNotNull()
+def straddler_impact(areas: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Per zone, the share of allocated population coming from areas split across zones.
+
+    Whether an area is split is told from its crosswalk rows, before they meet the population.
+    """
+    weights = crosswalk.select(AREA, ZONE, "weight", (F.count(F.lit(1)).over(Window.partitionBy(AREA)) > 1).alias("straddles"))
+    flagged = areas.join(weights, AREA).withColumn("allocated_pop", F.col("pop") * F.col("weight"))
+    split = F.col("straddles")
     return (
         flagged.groupBy(ZONE)
         .agg(

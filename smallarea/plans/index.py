@@ -118,7 +118,7 @@ def index_coverage_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 def straddler_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each zone's allocated population from areas split across zones."""
     inputs = IndexInputs.load(spark, tables_dir)
-    return dist.straddler_impact(inputs.allocated(), inputs.crosswalk)
+    return dist.straddler_impact(dist.index_population(inputs.index, inputs.population), inputs.crosswalk)
 
 
 def zone_index_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
