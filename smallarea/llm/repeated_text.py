@@ -267,11 +267,12 @@ def _repeats(texts: DataFrame, length: int, large_group: int) -> DataFrame:
     ).select("anchor", "content", "copies", "large", "one.*").select(
         "anchor", "content", "copies", "large", "doc_key", at.alias("at"), (first - at).alias("low"), (last - at).alias("high")
     )
-    start = F.greatest(F.col("at") - left, F.lit(0))
+    # A stretch brings only the bytes of its own strings: where a long text was hashed in slices, the next stretch can have
+    # the same anchor at the same place, and must not take the strings of this one for copies.
     around = distinct.join(texts, "doc_key").select(
         "anchor", "content", "copies", "large", "low", "high",
-        (start - F.col("at") + left).alias("skip"),
-        F.substring("bytes", start + 1, F.col("at") + length - start).alias("around"),
+        (F.col("low") + left).alias("skip"),
+        F.substring("bytes", F.col("at") + F.col("low") + 1, F.col("high") - F.col("low") + length).alias("around"),
         *[c for c in texts.columns if c not in ("doc_key", "bytes")],
     )
     usual = around.where("not large").repartition("anchor").sortWithinPartitions("anchor")

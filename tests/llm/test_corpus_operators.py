@@ -48,6 +48,18 @@ def test_repeats_are_removed_as_by_brute_force(spark, odd_documents, large_group
     assert left.columns == ["doc_id", "source", "lang", "n_tokens", "kept", "removed"]
 
 
+@pytest.mark.parametrize("large_group", [1, 200_000])
+def test_unique_text_of_several_slices_stays(spark, large_group):
+    # Made-up letters, and a copy of a passage across the end of the first slice.
+    size = repeated_text.SLICE
+    letters = np.random.default_rng(3).integers(97, 123, 2 * size + 5000, np.uint8).tobytes().decode()
+    texts = [letters, "start " + letters[size - 300 : size + 250] + " end"]
+    left = repeated_text.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), large_group=large_group)
+    found = {r.doc_id: (bytes(r.kept), [tuple(s) for s in r.removed]) for r in left.collect()}
+    assert [found[i][0] for i in (0, 1)] == list(left_by_brute_force([t.encode() for t in texts], repeated_text.LENGTH))
+    assert found[0][1] == [(size - 300, size + 250)]
+
+
 def test_encoding_equals_the_library_and_decodes(spark, odd_documents):
     import tiktoken
 
