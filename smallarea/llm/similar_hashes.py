@@ -26,7 +26,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smallarea.operators.graph import connected_components
@@ -167,6 +167,13 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     return met.mapInArrow(lambda b: _links(b, max_distance), "a bigint, b bigint").distinct()
 
 
+def _named_groups(prints: DataFrame, max_distance: int, first: Column) -> DataFrame:
+    """Per distinct fingerprint the ``group`` that links lead to, and ``first``, an aggregate of its rows."""
+    groups = connected_components(link_fingerprints(prints, max_distance)).withColumnRenamed("node", "fingerprint")
+    firsts = prints.groupBy("fingerprint").agg(first.alias("first"))
+    return firsts.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicate_groups(
     documents: DataFrame, words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, text: str = "text"
 ) -> DataFrame:
@@ -178,10 +185,8 @@ def near_duplicate_groups(
     """
     checkpoint_dir(documents.sparkSession)
     prints = fingerprint_documents(documents.select("doc_id", text), words, text).checkpoint()
-    groups = connected_components(link_fingerprints(prints, max_distance)).withColumnRenamed("node", "fingerprint")
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    named = firsts.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("component", "fingerprint"))
-    ids = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    named = _named_groups(prints, max_distance, F.min("doc_id"))
+    ids = named.groupBy("group").agg(F.min("first").alias("component_id"))
     return prints.join(named.select("fingerprint", "group").join(ids, "group"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
     )
@@ -190,13 +195,21 @@ def near_duplicate_groups(
 def keep_one_of_each_group(
     documents: DataFrame, words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, text: str = "text"
 ) -> DataFrame:
-    """The document with the smallest ``doc_id`` of every near-duplicate group, columns as before."""
-    groups = near_duplicate_groups(documents, words, max_distance, text)
-    ids = groups.select(F.col("component_id").alias("_first_id")).distinct()
-    kept = documents.join(ids, F.col("doc_id").eqNullSafe(F.col("_first_id")), "left_semi")
-    # Rows may share a doc_id.
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(text))
-    return kept.withColumn("_place", place).where("_place = 1").select(*documents.columns)
+    """The document with the smallest ``doc_id`` of every near-duplicate group, columns as before.
+
+    A null ``doc_id`` is larger than all others. Ids need not be unique: each
+    group keeps one row, whatever ids other groups have.
+    """
+    checkpoint_dir(documents.sparkSession)
+    # Rows with the same id and text are in one group, so the two together tell which group a row may stand for.
+    keyed = documents.withColumn("_key", F.to_json(F.struct("doc_id", F.sha2(text, 256).alias("text"))))
+    prints = fingerprint_documents(keyed.select("doc_id", "_key", text), words, text).checkpoint()
+    named = _named_groups(prints, max_distance, F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_key")))
+    firsts = named.groupBy("group").agg(F.min("first").alias("first")).select("first._key")
+    rest = [c for c in documents.columns if c not in ("doc_id", text)]
+    order = F.xxhash64(F.to_json(F.struct(*rest))) if rest else F.lit(0)
+    kept = keyed.join(firsts, "_key", "left_semi").groupBy("_key").agg(F.min_by(F.struct(*documents.columns), order).alias("row"))
+    return kept.select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,6 +116,14 @@ def test_fingerprints_and_groups(spark, odd_documents):
     assert kept.count() == len({r.component_id for r in found}) and kept.columns == odd_documents.columns
 
 
+def test_every_group_keeps_a_row_whatever_its_ids(spark):
+    # Made-up texts: unrelated ones without an id, and an id that a duplicate shares with a text of its own.
+    words = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"]
+    rows = [(None, words[0], 1), (None, words[1], 1), (None, words[1], 1), (1, words[2], 1), (2, words[2], 1), (2, words[3], 1), (3, words[4], 1), (3, words[5], 1)]
+    kept = similar_hashes.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, n int"))
+    assert rows_of(kept, "doc_id", "text") == Counter(zip([None, None, 1, 2, 3, 3], words))
+
+
 @pytest.mark.parametrize("distance", [0, 3, 4, 7])
 def test_links_connect_what_brute_force_connects(spark, distance):
     rng = np.random.default_rng(distance)
