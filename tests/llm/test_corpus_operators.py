@@ -174,6 +174,15 @@ def test_main_text_of_pages(spark):
     assert found == {1: "T&t\n\none two\n\n<b>", 2: "", 3: "", 4: "first own text", 5: "second own text"}
 
 
+def test_large_hosts_are_compared_as_a_whole(spark):
+    # Made-up pages without a declared article. Ten of many share a line.
+    line = "This notice stands at the foot of some pages and tells readers of the paper where else its many stories can be found"
+    html = [f"<p>story{i} has words{i} of{i} its{i} own{i}</p>" + f"<div>{line}</div>" * (i % 3000 == 0) for i in range(30000)]
+    pages = spark.createDataFrame([(i, f"http://large.example/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract_pages(pages).collect()}
+    assert found == {i: f"story{i} has words{i} of{i} its{i} own{i}" for i in range(30000)}
+
+
 def test_neighbours_equal_brute_force_on_few_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(150, 8)).astype(np.float32)
