@@ -183,6 +183,16 @@ def test_large_hosts_are_compared_as_a_whole(spark):
     assert found == {i: f"story{i} has words{i} of{i} its{i} own{i}" for i in range(30000)}
 
 
+def test_prose_without_an_article_tag_stays_whole(spark):
+    # Made-up prose of one host: a common phrase on every page, a page stored twice, one reprinted with a word changed, and a notice under each text.
+    notice = "All stories on these pages belong to their writers and may not be printed anywhere else unless the paper has agreed to it first"
+    prose = [" ".join(f"w{i}x{k}" for k in range(30)) + " but at the end of the day it " + " ".join(f"v{i}x{k}" for k in range(30)) for i in range(40)]
+    prose += [prose[0], prose[1].replace("w1x15", "other")]
+    rows = [(i, f"http://prose.example/{i}", f"<div><p>{p}</p></div><div>{notice}</div><div>Read more of our stories</div>") for i, p in enumerate(prose)]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == dict(enumerate(prose))
+
+
 def test_neighbours_equal_brute_force_on_few_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(150, 8)).astype(np.float32)
