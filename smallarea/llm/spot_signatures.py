@@ -5,7 +5,9 @@ and rare in menus and other clutter. Each of them is an anchor; the anchor with
 the chain of content words after it, up to the next anchor and two at most, is
 one signature. A document's fingerprint is its set of signatures. An edit
 changes only the signatures it touches, so the Jaccard likeness of two sets
-follows the share of text that two documents have in common.
+follows the share of text that two documents have in common. Case and
+punctuation make no difference. Where many words in a row have no anchor, as in
+lists and other languages, chains of three words are chosen by their hash.
 
 To find similar documents, sets are partitioned by length: sets of Jaccard
 likeness ``t`` differ in length by a factor of ``1 / t`` at most. Within a
@@ -41,19 +43,37 @@ def _any_of(words: list[str]) -> str:
     return f"(?:{'|'.join(branches)}){'?+' if ends else ''}" if branches else ""
 
 
-_GAP, _WORD, _ANCHOR = r"[\t-\r ]", r"[^\t-\r ]", _any_of(sorted(set(ANCHORS)))
-_CHAIN = f"{_GAP}{_ANCHOR}(?:{_GAP}++(?!{_ANCHOR}(?:{_GAP}|$)){_WORD}++){{1,2}}"
+# Texts are matched in lower case, with one space before every word and none elsewhere.
+_BETWEEN = r"[^\p{L}\p{M}\p{N}]+"
+_ANCHOR = _any_of(sorted(set(ANCHORS)))
+_CONTENT = f" (?!{_ANCHOR}(?: |$))[^ ]++"
+_CHAIN = f" {_ANCHOR}(?:{_CONTENT}){{1,2}}"
+# The first three of twelve words without an anchor, from every word on; one chain in so many is chosen.
+_LOOSE, ONE_IN = f"(?=((?:{_CONTENT}){{3}})(?:{_CONTENT}){{9}})", 4
+# Up to three words, from every word on.
+_SHORT = "(?=( [^ ]++(?: [^ ]++){0,2}))"
 
 
 def signatures(text: Column) -> Column:
     """The distinct signatures of a text, each as a 32-bit hash, in ascending order.
 
-    A text without any signature has one, made of all of it, so that equal
-    texts always have equal sets and no set is empty.
+    A text too short for any has all its chains of three words, and one
+    without a word its own hash, so that equal texts always have equal sets
+    and no set is empty.
     """
-    found = F.array_distinct(F.transform(F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(_CHAIN), F.lit(0)), lambda s: F.hash(s)))
-    # The lambda makes Spark match the pattern once, not at each mention.
-    return F.transform(F.array(found), lambda f: F.when(F.size(f) > 0, F.array_sort(f)).otherwise(F.array(F.hash(text))))[0]
+
+    def hashes(plain: Column, pattern: str, group: int) -> Column:
+        return F.transform(F.regexp_extract_all(plain, F.lit(pattern), F.lit(group)), lambda s: F.hash(s))
+
+    def found(plain: Column) -> Column:
+        loose = F.filter(hashes(plain, _LOOSE, 1), lambda h: F.pmod(h, F.lit(ONE_IN)) == 0)
+        usual = F.array_distinct(F.concat(hashes(plain, _CHAIN, 0), loose))
+        # The lambdas make Spark match each pattern once, not at each mention.
+        return F.transform(F.array(usual), lambda f: F.when(F.size(f) > 0, f).otherwise(F.array_distinct(hashes(plain, _SHORT, 1))))[0]
+
+    plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), _BETWEEN, " ")))
+    sets = F.transform(F.array(plain), found)
+    return F.transform(sets, lambda f: F.when(F.size(f) > 0, F.array_sort(f)).otherwise(F.array(F.hash(text))))[0]
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:

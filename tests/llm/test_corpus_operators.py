@@ -221,6 +221,21 @@ def test_similar_signature_sets(spark, odd_documents):
     assert spot_signatures.compare_with_next(odd_documents).count() == odd_documents.count()
 
 
+def test_edits_leave_most_signatures_whatever_the_writing(spark):
+    # Made-up texts: capitals, punctuation at every word, another alphabet, a list of names; each with its last quarter replaced.
+    texts = [
+        " ".join(f"THE THING{i} RUNS" for i in range(40)), " ".join(f"(the) thing{i}, runs;" for i in range(40)),
+        " ".join(f"слово{i}" for i in range(120)), " ".join(f"Name{i}," for i in range(120)),
+    ]
+    rows = [(i, t, " ".join(t.split()[:90] + [f"the new{k} end" for k in range(10)])) for i, t in enumerate(texts)]
+    sets = spark.createDataFrame(rows, "id long, text string, edited string").select(
+        "id", spot_signatures.signatures(F.col("text")).alias("a"), spot_signatures.signatures(F.col("edited")).alias("b")
+    )
+    assert all(r[0] > 0.4 for r in sets.select(spot_signatures.likeness("a", "b")).collect())
+    plain = spark.createDataFrame([("The cat, on THE mat.", "the cat on the mat")], "a string, b string")
+    assert plain.select(spot_signatures.signatures(F.col("a")) == spot_signatures.signatures(F.col("b"))).first()[0]
+
+
 def test_licence_notices(spark):
     # Made-up texts around notices.
     texts = ["Intro. LICENSED under the Apache license version 2.0, more", "released under MIT", None, "", "Released under the MIT Licence"]
