@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 
 # Characters of text that one piece holds, unless a single text is longer.
@@ -22,3 +23,9 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE_CHA
             chars += len(text)
         if start < len(texts):
             yield batch.slice(start), texts[start:]
+
+
+def stretches(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indexes start, start + 1, ... of each stretch, one after another."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))

@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smallarea.llm.batches import pieces
+from smallarea.llm.batches import pieces, stretches
 from smallarea.llm.pretokens import split
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -137,12 +137,6 @@ def _encoded_words(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -
                 known.clear()
 
 
-def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The indexes start, start + 1, ... of each stretch, one after another."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
-
-
 def _assembled(block: pa.Table, words: pa.Table, schema: pa.Schema) -> pa.Table:
     """The rows of one block with their token ids."""
     block = block.filter(pc.less(block["bucket"], 0))
@@ -156,7 +150,7 @@ def _assembled(block: pa.Table, words: pa.Table, schema: pa.Schema) -> pa.Table:
     ids = np.concatenate([np.zeros(0, np.uint32), *(_unpack(w["ids"]) for w in found)])
     lengths = np.concatenate([np.zeros(0, np.int64), *(_unpack(w["lengths"]) for w in found)]).astype(np.int64)
     starts = np.cumsum(lengths) - lengths
-    flat = ids[_spread(starts[at], lengths[at])].astype(np.int32)
+    flat = ids[stretches(starts[at], lengths[at])].astype(np.int32)
     ends = np.concatenate([[0], np.cumsum(lengths[at])])[np.concatenate([[0], np.cumsum(per_text)])]
     tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
     return pa.Table.from_arrays([*rows.columns, tokens], schema=schema)
@@ -205,7 +199,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 ids = batch["token_ids"]
                 counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
                 flat = ids.flatten().to_numpy()
-                data = content[_spread(starts[flat], lengths[flat])].tobytes()
+                data = content[stretches(starts[flat], lengths[flat])].tobytes()
                 ends = np.concatenate([[0], np.cumsum(lengths[flat])])[np.concatenate([[0], np.cumsum(counts)])]
                 edges = ends.tolist()
                 texts = pa.array([data[a:b] for a, b in zip(edges, edges[1:])], pa.binary())
