@@ -1,9 +1,10 @@
 """Command line: run one job over a folder of tables and write its outputs.
 
     python -m smallarea index --tables <dir> --out <dir>
+    python -m smallarea index-files --postal <dir> --index <dir> --population <csv> --out <dir>
     spark-submit --py-files smallarea.zip smallarea/__main__.py crosswalk --tables <dir> --out <dir>
 
-Each job writes under ``--out`` and prints its reports as one JSON document.
+The jobs named ``-files`` start from workbooks and CSV files as they are published. Each job writes under ``--out`` and prints its reports as one JSON document.
 The Spark session comes from the environment (``spark-submit`` settings or
 ``SparkSession.builder`` defaults).
 """
@@ -16,7 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from smallarea.plans import analysis, census, crosswalk, index, projection
+from smallarea.plans import analysis, census, crosswalk, index, landed, projection
 from smallarea.sources.files import write_parquet
 from smallarea.sources.tables import read_table
 
@@ -63,26 +64,59 @@ def run_imputation(spark: SparkSession, tables: str, out: str) -> dict:
     return {"held_out_accuracy": result.accuracy, "most_frequent_quintile_share": result.baseline}
 
 
+def run_index_files(spark: SparkSession, postal: str, index: str, index_sheet: str | int, population: str, out: str) -> dict:
+    written = {"crosswalk": _path(out, "crosswalk_csv"), "comparison": _path(out, "comparison_csv")}
+    landed.run_index_from_files(spark, postal, index, index_sheet, population, *written.values())
+    return written
+
+
+def run_projection_files(spark: SparkSession, projection: str, base: str, tables: str, out: str) -> dict:
+    lookups = [read_table(spark, tables, name) for name in ("control_totals", "health_regions")]
+    path, rollup = landed.run_projection_from_files(spark, projection, base, *lookups, _path(out, "projected_csv"))
+    return {"projected": path, "rollup": rollup}
+
+
+TABLES = {"tables": "folder holding <table>.parquet inputs"}
 JOBS = {
-    "crosswalk": run_crosswalk,
-    "index": run_index,
-    "projection": run_projection,
-    "census": run_census,
-    "raking": run_raking,
-    "imputation": run_imputation,
+    "crosswalk": (run_crosswalk, TABLES),
+    "index": (run_index, TABLES),
+    "projection": (run_projection, TABLES),
+    "census": (run_census, TABLES),
+    "raking": (run_raking, TABLES),
+    "imputation": (run_imputation, TABLES),
+    "index-files": (
+        run_index_files,
+        {
+            "postal": "folder of postal-code workbooks, with the links on the first sheet",
+            "index": "folder of workbooks with the deprivation index",
+            "index-sheet": "name or number of the sheet that holds the index",
+            "population": "CSV file of area populations",
+        },
+    ),
+    "projection-files": (
+        run_projection_files,
+        {"projection": "folder of projection workbooks", "base": "folder of base population workbooks"} | TABLES,
+    ),
 }
+DEFAULTS = {"index-sheet": "1"}
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="smallarea", description="Run a small-area population job.")
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
-    parser.add_argument("--out", required=True, help="folder the job writes under")
-    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
-    args = parser.parse_args(argv)
-    builder = SparkSession.builder.appName(f"smallarea-{args.job}")
-    spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
-    report = JOBS[args.job](spark, args.tables, args.out)
+    jobs = parser.add_subparsers(dest="job", required=True)
+    for name, (_, inputs) in sorted(JOBS.items()):
+        job = jobs.add_parser(name)
+        for option, meaning in inputs.items():
+            job.add_argument(f"--{option}", required=option not in DEFAULTS, default=DEFAULTS.get(option), help=meaning)
+        job.add_argument("--out", required=True, help="folder the job writes under")
+        job.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
+    args = vars(parser.parse_args(argv))
+    name, ui = args.pop("job"), args.pop("ui")
+    if args.get("index_sheet", "").isdigit():
+        args["index_sheet"] = int(args["index_sheet"])
+    builder = SparkSession.builder.appName(f"smallarea-{name}")
+    spark = builder.config("spark.ui.enabled", "true" if ui else "false").getOrCreate()
+    report = JOBS[name][0](spark, **args)
     json.dump(report, sys.stdout, default=str, indent=2)
     sys.stdout.write("\n")
     return 0

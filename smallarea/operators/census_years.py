@@ -18,7 +18,7 @@ from smallarea.functions.values import percent, ratio
 from smallarea.operators.census import age_sex_variables, band_sex_groups
 from smallarea.operators.crosswalk import AREA, ZONE
 from smallarea.operators.projection import GROUP, in_scope_regions
-from smallarea.operators.relational import broadcast_if_small, sum_or_zero
+from smallarea.operators.relational import sum_or_zero
 from smallarea.operators.zones import long_by_variable
 
 YEARS = (2016, 2021)
@@ -65,7 +65,7 @@ def expected_by_fixed_shares(counts: DataFrame) -> DataFrame:
     """Each area's later population as its earlier share of the region, band and sex would have it, beside the counted one."""
     totals = counts.groupBy(*GROUP).agg(F.sum("first_pop").alias("first_total"), F.sum("last_pop").alias("last_total"))
     expected = ratio("first_pop", "first_total") * F.col("last_total")
-    return counts.join(broadcast_if_small(totals), GROUP).withColumn("expected", expected)
+    return counts.join(F.broadcast(totals), GROUP).withColumn("expected", expected)
 
 
 def fixed_share_backtest(expected: DataFrame) -> DataFrame:

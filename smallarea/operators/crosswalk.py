@@ -69,13 +69,16 @@ def build_crosswalk_distinct_codes(postal: DataFrame) -> DataFrame:
     the area's total.
     """
     triples = postal.where(F.col(AREA).isNotNull()).select(AREA, ZONE, "postal_code").distinct()
+    # Of a code's rows in an area, one counts for the area.
+    nth = F.row_number().over(Window.partitionBy(AREA, "postal_code").orderBy(ZONE))
+    named = F.col("postal_code").isNotNull()
     per_pair = (
-        triples.where(F.col(ZONE).isNotNull())
+        triples.withColumn("first", (nth == 1) & named)
         .groupBy(AREA, ZONE)
-        .agg(F.count(F.lit(1)).alias("n_codes"))
+        .agg(F.count(F.lit(1)).alias("n_codes"), F.count_if("first").alias("n_first"))
+        .withColumn("total_codes", F.sum("n_first").over(Window.partitionBy(AREA)))
     )
-    per_area = triples.groupBy(AREA).agg(F.count_distinct("postal_code").alias("total_codes"))
-    return per_pair.join(per_area, AREA).select(
+    return per_pair.where(F.col(ZONE).isNotNull()).select(
         AREA, ZONE, "n_codes", "total_codes", ratio("n_codes", "total_codes").alias("weight")
     )
 
@@ -193,15 +196,11 @@ def zone_links(postal: DataFrame) -> DataFrame:
 
 def zone_area_counts(postal: DataFrame) -> DataFrame:
     """Per zone: areas it dominates, areas it touches, and its rows with an area."""
-    touching = (
-        pair_counts(postal)
+    return (
+        ranked_pairs(postal)
         .where(F.col(ZONE).isNotNull())
         .groupBy(ZONE)
-        .agg(F.count(F.lit(1)).alias("n_touching"), F.sum("n_codes").alias("n_codes"))
-    )
-    dominated = dominant_zone(postal).groupBy(ZONE).agg(F.count(F.lit(1)).alias("n_dominant"))
-    return touching.join(dominated, ZONE, "left").select(
-        ZONE, F.coalesce("n_dominant", F.lit(0)).alias("n_dominant"), "n_touching", "n_codes"
+        .agg(F.count_if(F.col("zone_rank") == 1).alias("n_dominant"), F.count(F.lit(1)).alias("n_touching"), F.sum("n_codes").alias("n_codes"))
     )
 
 

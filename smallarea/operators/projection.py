@@ -7,9 +7,9 @@ of its region's total per band and sex (``area_shares``), and every
 projected year is multiplied out by those shares (``disaggregate``).
 
 The projection and lookup tables are bounded: years times regions times
-bands times sexes. They are broadcast behind a row-count check, so the large
-area-level side is never shuffled for them; a left join that must keep
-unmatched projection rows is built as a broadcast inner join plus the
+bands times sexes. They are broadcast if Spark's plan shows them to be small,
+so the large area-level side is never shuffled for them; a left join that must
+keep unmatched projection rows is built as a broadcast inner join plus the
 unmatched rows found against the distinct share keys.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from smallarea.functions.ages import AGE_BANDS, age_label_band, band_names, parse_age
 from smallarea.functions.values import ratio, recode
-from smallarea.operators.relational import broadcast_if_small, drop_nulls
+from smallarea.operators.relational import broadcast_if_planned_small, drop_nulls
 
 GROUP = ["region", "age_band", "sex"]
 PROJECTION_KEYS = ["year", "region_name", "age_band", "sex"]
@@ -66,7 +66,7 @@ def prepare_base(base: DataFrame, regions: DataFrame, sexes: Sequence[str] = SEX
     Rows of areas outside the projected regions are dropped; W and other sex
     codes are dropped, not recoded.
     """
-    lookup = in_scope_regions(regions).select(F.col("region_code"), "region")
+    lookup = broadcast_if_planned_small(in_scope_regions(regions).select(F.col("region_code"), "region"))
     return (
         drop_nulls(base, ["area_id", "age_band", "sex", "pop"])
         .where(F.col("sex").isin(*sexes))
@@ -79,17 +79,17 @@ def prepare_base(base: DataFrame, regions: DataFrame, sexes: Sequence[str] = SEX
 def baseline_totals(prepared: DataFrame) -> DataFrame:
     """Each prepared row with the total of all listed areas of its region, band and sex.
 
-    The totals are one row per group, so they are aggregated once and
-    broadcast back rather than computed by a window, which would put every
-    row of a group into one task.
+    The totals have one row for each region, band and sex, so they are
+    aggregated once and broadcast back, whatever limit the session sets for
+    choosing that by itself. Base rows are not shuffled.
     """
     totals = prepared.groupBy(*GROUP).agg(F.sum("pop").alias("baseline_pop"))
-    return prepared.join(totals, GROUP).select("area_id", "age_band", "sex", "pop", "region", "baseline_pop")
+    return prepared.join(F.broadcast(totals), GROUP).select("area_id", "age_band", "sex", "pop", "region", "baseline_pop")
 
 
 def area_shares(prepared: DataFrame, control: DataFrame) -> DataFrame:
     """share = pop / control_pop of the area's region, band and sex; null without a positive control."""
-    lookup = control.select(*GROUP, "control_pop")
+    lookup = broadcast_if_planned_small(control.select(*GROUP, "control_pop"))
     return prepared.join(lookup, GROUP, "left").select(
         "area_id", "region", "age_band", "sex", "pop", "control_pop", ratio("pop", "control_pop").alias("share")
     )
@@ -119,11 +119,11 @@ def disaggregate(normalized: DataFrame, shares: DataFrame, regions: DataFrame) -
     A projection row whose region, band and sex has no share row is kept once
     with null area, share and projected population.
     """
-    projected = broadcast_if_small(with_region(normalized, regions))
+    projected = broadcast_if_planned_small(with_region(normalized, regions), normalized)
     paired = shares.select(*GROUP, "area_id", "share").join(projected, GROUP).withColumn(
         "projected_pop", F.col("pop") * F.col("share")
     )
-    share_keys = broadcast_if_small(shares.select(*GROUP).distinct())
+    share_keys = shares.select(*GROUP).distinct()
     unmatched = (
         projected.join(share_keys, GROUP, "left_anti")
         .withColumn("area_id", F.lit(None).cast("string"))

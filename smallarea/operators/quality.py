@@ -61,20 +61,27 @@ def input_profiles(index: DataFrame, population: DataFrame, postal: DataFrame) -
 
 
 def join_coverage(index: DataFrame, population: DataFrame, dominant: DataFrame) -> DataFrame:
-    """Rows before, after and unmatched at the population lookup, then at the dominant-zone lookup."""
+    """Rows before, after and unmatched at the population lookup, then at the dominant-zone lookup.
+
+    The population rows of an area are counted first, so that one row for
+    each index row tells how both lookups go. ``dominant`` has one row per area.
+    """
     idx = normalize_id(index.select(AREA))
-    with_pop = idx.join(population.select(AREA, "pop"), AREA, "left")
-    kept = with_pop.where(F.col("pop").isNotNull())
-    with_zone = kept.join(dominant.select(AREA, ZONE), AREA, "left")
-    step1 = side_by_side(
-        idx.agg(F.count(F.lit(1)).alias("rows_before")),
-        with_pop.agg(F.count(F.lit(1)).alias("rows_after"), F.count_if(F.col("pop").isNull()).alias("missing")),
-    ).select(F.lit("population").alias("step"), "rows_before", "rows_after", "missing")
-    step2 = side_by_side(
-        kept.agg(F.count(F.lit(1)).alias("rows_before")),
-        with_zone.agg(F.count(F.lit(1)).alias("rows_after"), F.count_if(F.col(ZONE).isNull()).alias("missing")),
-    ).select(F.lit("dominant_zone").alias("step"), "rows_before", "rows_after", "missing")
-    return step1.unionByName(step2)
+    rows = population.groupBy(AREA).agg(F.count(F.lit(1)).alias("n"), F.count("pop").alias("n_known"))
+    both = idx.join(rows, AREA, "left").join(dominant.select(AREA, ZONE), AREA, "left")
+    found, known = F.greatest(F.coalesce("n", F.lit(0)), F.lit(1)), F.coalesce("n_known", F.lit(0))
+    counts = both.agg(
+        F.count(F.lit(1)).alias("index_rows"),
+        sum_or_zero(found).alias("found"),
+        sum_or_zero(known).alias("known"),
+        sum_or_zero(F.when(F.col(ZONE).isNull(), known)).alias("without_zone"),
+    )
+    steps = [
+        ("population", F.col("index_rows"), F.col("found"), F.col("found") - F.col("known")),
+        ("dominant_zone", F.col("known"), F.col("known"), F.col("without_zone")),
+    ]
+    rows = [F.struct(F.lit(s).alias("step"), b.alias("rows_before"), a.alias("rows_after"), m.alias("missing")) for s, b, a, m in steps]
+    return counts.select(F.inline(F.array(*rows)))
 
 
 def population_check(index: DataFrame, population: DataFrame, tolerance: int = 1000) -> DataFrame:
@@ -128,46 +135,37 @@ def allocation_check(index_pop: DataFrame, allocated: DataFrame) -> DataFrame:
     return both.withColumn("lost_pop", F.col("source_pop") - F.col("allocated_pop"))
 
 
-def run_summary(assigned: DataFrame, allocated: DataFrame) -> DataFrame:
-    """One row: areas, zones per method, population, and the mean and median areas per zone."""
-    per_zone = assigned.groupBy(ZONE).agg(F.count(F.lit(1)).alias("n"))
-    return side_by_side(
-        assigned.agg(
-            F.count(F.lit(1)).alias("n_areas"),
-            F.count_distinct(ZONE).alias("n_zones_dominant"),
-        ),
-        allocated.agg(F.count_distinct(ZONE).alias("n_zones_allocated")),
-        assigned.agg(F.sum("pop").alias("total_pop")),
-        per_zone.agg(
-            F.avg("n").alias("mean_areas_per_zone"),
-            F.median("n").cast("double").alias("median_areas_per_zone"),
-        ),
+def run_summary(areas: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row: areas, zones per method, population, and the mean and median areas per zone.
+
+    ``areas`` are the index areas with their population, ``pairs`` the ranked
+    zones of every area. Figures per zone are taken once and summed up.
+    """
+    met = areas.select(AREA, "pop").join(pairs.where(F.col(ZONE).isNotNull()).select(AREA, ZONE, "zone_rank"), AREA)
+    assigned = (F.col("zone_rank") == 1) & F.col("pop").isNotNull()
+    per_zone = met.groupBy(ZONE).agg(F.count_if(assigned).alias("n"), F.sum(F.when(assigned, F.col("pop"))).alias("pop"))
+    n = F.when(F.col("n") > 0, F.col("n"))
+    return per_zone.agg(
+        sum_or_zero("n").alias("n_areas"),
+        F.count(n).alias("n_zones_dominant"),
+        F.count(F.lit(1)).alias("n_zones_allocated"),
+        F.sum("pop").alias("total_pop"),
+        F.avg(n).alias("mean_areas_per_zone"),
+        F.median(n).cast("double").alias("median_areas_per_zone"),
     )
 
 
 def duplicate_keys(tables: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
     """Key values held by more than one row, per table, and whether those rows are identical.
 
-    Repeated keys are found first with a count per key, combined map-side;
-    only the rows of those keys then go through the exact whole-row
-    comparison, so a clean table costs one aggregation, not a distinct over
-    all its rows. Null key values match each other, as in the grouping.
+    Equal rows are counted first, then the different ones of each key. Null
+    key values match each other, as in the grouping.
     """
     parts = []
     for name, df, key in tables:
-        repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        aliases = [f"_key{i}" for i in range(len(key))]
-        repeated = repeated.select(*[F.col(k).alias(a) for k, a in zip(key, aliases)])
-        match = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(key, aliases)]
-        rows = df.join(repeated, match, "left_semi")
-        parts.append(
-            rows.groupBy(*key)
-            .agg(
-                F.count(F.lit(1)).alias("n_rows"),
-                (F.count_distinct(F.struct(*df.columns)) == 1).alias("identical"),
-            )
-            .select(F.lit(name).alias("table"), distinct_key_text(list(key)).alias("key"), "n_rows", "identical")
-        )
+        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        keys = rows.groupBy(*key).agg(F.sum("_n").alias("n_rows"), (F.count(F.lit(1)) == 1).alias("identical"))
+        parts.append(keys.where(F.col("n_rows") > 1).select(F.lit(name).alias("table"), distinct_key_text(list(key)).alias("key"), "n_rows", "identical"))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)

@@ -49,6 +49,18 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> D
     return F.broadcast(df) if size <= max_bytes else df
 
 
+def broadcast_if_planned_small(df: DataFrame, source: DataFrame | None = None, max_bytes: int = BROADCAST_MAX_BYTES // 4) -> DataFrame:
+    """Mark ``df`` for broadcast if Spark's plan puts its ``source`` at ``max_bytes`` at most; no job is run.
+
+    ``source`` is the table whose size bounds that of ``df``, by default
+    ``df`` itself. Name it where ``df`` joins small lookups, as plans multiply
+    the sizes of both sides. Files count as they lie on disk, so the limit is
+    lower than for measured rows.
+    """
+    planned = (source or df)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if int(planned) <= max_bytes else df
+
+
 def sum_or_zero(column: str | Column) -> Column:
     """Sum ignoring nulls, 0 when every value is null (Spark's plain sum gives null).
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from smallarea.functions.values import ratio
 from smallarea.operators.crosswalk import AREA, ZONE
 from smallarea.operators.projection import GROUP, SEXES, with_region
-from smallarea.operators.relational import broadcast_if_small, sum_or_zero
+from smallarea.operators.relational import broadcast_if_planned_small, sum_or_zero
 
 YOUNG_BANDS: tuple[str, ...] = ("0-17",)
 WORKING_BANDS: tuple[str, ...] = ("18-44", "45-64")
@@ -66,7 +66,7 @@ def zone_shares(shares: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 def zone_projection(normalized: DataFrame, shares: DataFrame, regions: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Projected population of each zone by year, band and sex."""
-    projected = broadcast_if_small(with_region(normalized, regions).where(F.col("region").isNotNull()))
+    projected = broadcast_if_planned_small(with_region(normalized, regions).where(F.col("region").isNotNull()), normalized)
     return (
         zone_shares(shares, crosswalk)
         .join(projected, GROUP)

@@ -170,7 +170,7 @@ def allocation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Areas, zones, population and areas per zone of one run."""
     inputs = IndexInputs.load(spark, tables_dir)
-    return quality.run_summary(inputs.assigned(), inputs.allocated())
+    return quality.run_summary(dist.index_population(inputs.index, inputs.population), cw.ranked_pairs(inputs.postal))
 
 
 @dataclass
@@ -210,7 +210,9 @@ def run_index_job(inputs: IndexInputs, distributions_path: str, comparison_path:
         "allocation_check": quality.allocation_check(
             dist.index_population(inputs.index, inputs.population), inputs.allocated()
         ),
-        "run_summary": quality.run_summary(inputs.assigned(), inputs.allocated()),
+        "run_summary": quality.run_summary(
+            dist.index_population(inputs.index, inputs.population), cw.ranked_pairs(inputs.postal)
+        ),
     }
     return IndexRun(
         distributions_path,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smallarea.operators import projection as proj
 from smallarea.operators import quality
 from smallarea.operators.relational import require_columns
-from smallarea.sources.files import write_csv
+from smallarea.sources.files import read_csv, write_csv
 from smallarea.sources.tables import read_table
 
 PROJECTION_COLUMNS = ["year", "region_name", "age_label", "sex", "pop"]
@@ -137,8 +137,8 @@ def run_projection_job(
     Fails naming any required column missing from the projection or base
     input. The CSV replaces earlier output: Spark's committer publishes it
     only when the job commits, so a rerun after a stop leaves one complete
-    output. The roll-up of area projections against the regional figures
-    is returned for the run log.
+    output. The roll-up of the written area projections against the regional
+    figures is returned for the run log.
     """
     require_columns(projection, PROJECTION_COLUMNS, "projection input")
     require_columns(base, BASE_COLUMNS, "base population input")
@@ -146,5 +146,5 @@ def run_projection_job(
         proj.normalize_projection(projection), proj.area_shares(proj.prepare_base(base, regions), control), regions
     )
     write_csv(projected, out_path)
-    rollup = quality.projection_rollup(projected)
+    rollup = quality.projection_rollup(read_csv(projected.sparkSession, out_path, projected.schema))
     return ProjectionRun(out_path, [r.asDict() for r in rollup.collect()])

@@ -15,12 +15,18 @@ from pyspark.sql import types as T
 
 
 # Text is written and read as it is, and an empty text (quoted) stays apart from null (nothing at all).
-_WRITE = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_READ = _WRITE | {"nullValue": "\u0000"}
+# A quote inside a text is doubled, as spreadsheets have it, and a backslash means itself.
+_FORMAT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+# A text may hold line breaks, so a file is read by one task. Written files are kept small enough for that.
+_READ = _FORMAT | {"nullValue": "\u0000", "multiLine": True}
+_WRITE = _FORMAT | {"maxRecordsPerFile": 1_000_000}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = True) -> DataFrame:
-    """Read CSV files with a header row, with a declared schema, inferred types or (without ``infer``) as text."""
+    """Read CSV files with a header row, with a declared schema, inferred types or (without ``infer``) as text.
+
+    Quoted values may hold line breaks.
+    """
     reader = spark.read.options(**_READ)
     if schema is not None:
         reader = reader.schema(schema)

@@ -128,18 +128,17 @@ def decode_workbook(path: str, content: bytes, wanted: Sequence[str | int] | Non
                         yield (path, name, position, row_number, col, value)
 
 
+def _workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Path and content of every .xlsx and .xlsm workbook under ``folder``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xls[xm]").option("recursiveFileLookup", "true")
+    return files.load(folder).select("path", "content")
+
+
 def read_workbook_cells(
     spark: SparkSession, folder: str, sheets: Sequence[str | int] | None = None, batch_rows: int = 50_000
 ) -> DataFrame:
     """Cells of every .xlsx and .xlsm workbook under ``folder``; ``sheets`` picks sheets by name or 1-based position."""
     wanted = list(sheets) if sheets else None
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xls[xm]")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "content")
-    )
     arrow_schema = pa.schema(
         [
             ("path", pa.string()),
@@ -171,7 +170,7 @@ def read_workbook_cells(
         if buffer:
             yield to_batch(buffer)
 
-    return files.mapInArrow(decode, CELL_SCHEMA)
+    return _workbooks(spark, folder).mapInArrow(decode, CELL_SCHEMA)
 
 
 def _headers(cells: DataFrame, header_row: int) -> DataFrame:
@@ -183,6 +182,29 @@ def _headers(cells: DataFrame, header_row: int) -> DataFrame:
     )
 
 
+def require_headers(cells: DataFrame, columns: Sequence[str], header_row: int = 1, workbooks: DataFrame | None = None) -> None:
+    """Fail if a sheet lacks one of ``columns`` in its header row, or the row itself, naming file, sheet and columns.
+
+    With ``workbooks``, a table of paths, a workbook that has no cell at all fails as well.
+    """
+    headers = _headers(cells, header_row).groupBy("path", "sheet").agg(F.collect_set("name").alias("found"))
+    sheets = cells.select("path", "sheet").distinct()
+    if workbooks is not None:
+        sheets = workbooks.select("path").join(sheets, "path", "left")
+    absent = F.array_except(F.array(*[F.lit(c) for c in columns]), F.coalesce("found", F.array().cast("array<string>")))
+    lacking = sheets.join(headers, ["path", "sheet"], "left").select("path", "sheet", absent.alias("absent")).where(F.size("absent") > 0)
+    first = lacking.orderBy("path", "sheet").first()
+    if first and first.sheet is None:
+        raise ValueError(f"{first.path} lacks the sheet, or has nothing on it")
+    if first:
+        raise ValueError(f"sheet {first.sheet} of {first.path} lacks required column(s): {', '.join(first.absent)}")
+
+
+def _wide(cells: DataFrame, names: Sequence[str], header_row: int = 1) -> DataFrame:
+    body = cells.where(F.col("row") > header_row).join(_headers(cells, header_row), ["path", "sheet", "col"])
+    return body.groupBy("path", "sheet", "row").pivot("name", names).agg(F.first("value"))
+
+
 def sheet_table(cells: DataFrame, header_row: int = 1, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per sheet row below the header, one string column per header name.
 
@@ -191,28 +213,25 @@ def sheet_table(cells: DataFrame, header_row: int = 1, columns: Sequence[str] |
     have them all. Without it, the names are read first, as they fix the
     output schema.
     """
-    headers = _headers(cells, header_row)
     if columns:
         names = list(columns)
-        per_sheet = headers.groupBy("path", "sheet").agg(F.collect_set("name").alias("found"))
-        absent = F.array_except(F.array(*[F.lit(c) for c in names]), "found")
-        lacking = per_sheet.select("path", "sheet", absent.alias("absent")).where(F.size("absent") > 0).first()
-        if lacking:
-            raise ValueError(f"sheet {lacking.sheet} of {lacking.path} lacks required column(s): {', '.join(lacking.absent)}")
+        require_headers(cells, names, header_row)
     else:
-        names = [r.name for r in headers.select("name").distinct().orderBy("name").collect()]
-    body = cells.where(F.col("row") > header_row).join(headers, ["path", "sheet", "col"])
-    return body.groupBy("path", "sheet", "row").pivot("name", names).agg(F.first("value"))
+        names = [r.name for r in _headers(cells, header_row).select("name").distinct().orderBy("name").collect()]
+    return _wide(cells, names, header_row)
 
 
 def read_sheets(spark: SparkSession, folder: str, sheet: str | int, columns: Sequence[str]) -> DataFrame:
     """The named columns, as text, of one sheet (by name or 1-based position) of every workbook under ``folder``.
 
-    Workbooks are decoded once, to a table in the session's shared folder.
+    Workbooks are decoded once, to a table in the session's shared folder. One
+    that lacks the sheet, its header row or a column is an error that names it.
     """
     path = scratch_path(spark, "cells")
     read_workbook_cells(spark, folder, [sheet]).write.parquet(path)
     cells = spark.read.parquet(path)
-    if cells.isEmpty():
-        raise ValueError(f"no workbook under {folder} has anything on sheet {sheet}")
-    return sheet_table(cells, columns=columns).select(*columns)
+    workbooks = _workbooks(spark, folder).select("path")
+    if workbooks.isEmpty():
+        raise ValueError(f"no workbook under {folder}")
+    require_headers(cells, columns, workbooks=workbooks)
+    return _wide(cells, list(columns)).select(*columns)

@@ -1,44 +1,47 @@
 """Postal-code links read as a stream: per-zone counts and the area-to-zone crosswalk kept current.
 
-Both jobs hold running row counts per (zone, area) or (area, zone) in
-Spark's state store, emitted in update mode, so each micro-batch carries
-only the keys it changed. The state store and the source offsets live in the
-checkpoint folder, which is what lets a stopped job restart without losing
-or double-counting rows. Results are kept in upsert logs (see
-``upsert_log``) that a batch replay rewrites rather than appends to, and
-that are compacted into snapshots so a batch's reads do not grow with the
-age of the stream.
+Spark's state store holds the running values: row counts per zone and area, or
+the newest state of every link. After each micro-batch the table that follows
+from them replaces the one before, as plain Parquet. Nothing is read back, so
+a batch that is repeated after a stop writes the same table again. Source
+offsets and state lie in the checkpoint folder, from which a stopped job goes
+on without losing or double-counting rows.
+
+Read the tables between batches: while one is being replaced it is incomplete.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from smallarea.operators.relational import sum_or_zero
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from smallarea.functions.values import ratio
-from smallarea.sources.tables import POSTAL_CODES, POSTAL_UPDATES
-from smallarea.streaming import upsert_log
+from smallarea.operators.crosswalk import pair_counts
+from smallarea.operators.relational import sum_or_zero
+from smallarea.sources.files import write_parquet
+from smallarea.sources.tables import POSTAL_CODES
 
-PAIR_SCHEMA = T.StructType(
+ZONE_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("zone_id", T.StringType()),
-        T.StructField("area_id", T.StringType()),
         T.StructField("n_rows", T.LongType()),
+        T.StructField("n_areas", T.LongType()),
+        T.StructField("null_area_rows", T.LongType()),
     ]
 )
-CROSSWALK_SCHEMA = T.StructType(
-    [
-        T.StructField("area_id", T.StringType()),
-        T.StructField("zone_id", T.StringType()),
-        T.StructField("n_codes", T.LongType()),
-        T.StructField("total_codes", T.LongType()),
-        T.StructField("weight", T.DoubleType()),
-    ]
-)
+
+
+def _crosswalk_schema(count: str, total: str) -> T.StructType:
+    texts = [T.StructField(name, T.StringType()) for name in ("area_id", "zone_id")]
+    return T.StructType([*texts, T.StructField(count, T.LongType()), T.StructField(total, T.LongType()), T.StructField("weight", T.DoubleType())])
+
+
+CROSSWALK_SCHEMA = _crosswalk_schema("n_codes", "total_codes")
+CORRECTED_SCHEMA = _crosswalk_schema("n_links", "total_links")
 
 
 def postal_stream(
@@ -57,8 +60,23 @@ def postal_stream(
     return reader.parquet(path)
 
 
-def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
+def _keep(
+    values: DataFrame,
+    table_of: Callable[[DataFrame], DataFrame],
+    schema: T.StructType,
+    root: str,
+    available_now: bool,
+    processing_time: str | None,
+) -> StreamingQuery:
+    """Start a stream that keeps ``<root>/table`` at what ``table_of`` makes of all current values."""
+    path = f"{root}/table"
+    # A stream without any row yet has an empty table.
+    values.sparkSession.createDataFrame([], schema).write.mode("ignore").parquet(path)
+
+    def replace(current: DataFrame, batch_id: int) -> None:
+        write_parquet(table_of(current), path)
+
+    writer = values.writeStream.outputMode("complete").option("checkpointLocation", f"{root}/checkpoint").foreachBatch(replace)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -66,155 +84,73 @@ def _start(stream: DataFrame, sink, checkpoint: str, available_now: bool, proces
     return writer.start()
 
 
-def run_zone_counts_stream(
-    postal: DataFrame,
-    state_root: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
-    snapshot_every: int = upsert_log.SNAPSHOT_EVERY,
-) -> StreamingQuery:
-    """Count postal rows per (zone, area) as they arrive and log the changed counts.
-
-    ``state_root`` holds the checkpoint and the pair-count log; restarting
-    with the same root resumes where the last committed batch ended.
-    """
-    counts = postal.groupBy("zone_id", "area_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    log = f"{state_root}/zone_area_counts"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_log.write_batch(batch.select("zone_id", "area_id", "n_rows"), log, batch_id)
-        upsert_log.maybe_snapshot(
-            batch.sparkSession, log, PAIR_SCHEMA, ["zone_id", "area_id"], ["n_rows"], batch_id, snapshot_every
-        )
-
-    return _start(counts, sink, f"{state_root}/checkpoint", available_now, processing_time)
-
-
-def streamed_zone_counts(spark: SparkSession, state_root: str) -> DataFrame:
-    """Current per-zone rows, distinct areas and rows without an area, from the logged pair counts."""
-    log = upsert_log.read_log(spark, f"{state_root}/zone_area_counts", PAIR_SCHEMA)
-    pairs = upsert_log.current(log, ["zone_id", "area_id"], ["n_rows"])
+def _zone_counts(pairs: DataFrame) -> DataFrame:
+    """Rows, distinct areas and rows without an area of each zone."""
     return (
         pairs.where(F.col("zone_id").isNotNull())
         .groupBy("zone_id")
         .agg(
-            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_codes").alias("n_rows"),
             F.count("area_id").alias("n_areas"),
-            sum_or_zero(F.when(F.col("area_id").isNull(), F.col("n_rows"))).alias("null_area_rows"),
+            sum_or_zero(F.when(F.col("area_id").isNull(), F.col("n_codes"))).alias("null_area_rows"),
         )
     )
 
 
-def run_crosswalk_stream(
-    postal: DataFrame,
-    state_root: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
-    snapshot_every: int = upsert_log.SNAPSHOT_EVERY,
-) -> StreamingQuery:
-    """Keep the crosswalk current: each batch upserts every pair of each area it touched.
+def _weights(pairs: DataFrame, count: str, total: str) -> DataFrame:
+    """The crosswalk from counts per area and zone; null zones count in the area's total only."""
+    totals = pairs.withColumn(total, F.sum(count).over(Window.partitionBy("area_id")))
+    weighted = totals.where(F.col("area_id").isNotNull() & F.col("zone_id").isNotNull())
+    return weighted.select("area_id", "zone_id", count, total, ratio(count, total).alias("weight"))
+
+
+def _weights_of_links(links: DataFrame) -> DataFrame:
+    """The crosswalk of the links that are not withdrawn."""
+    standing = links.select("state.*").where(~F.col("withdrawn"))
+    return _weights(standing.groupBy("area_id", "zone_id").agg(F.count(F.lit(1)).alias("n_links")), "n_links", "total_links")
+
 
-    A new row of an area changes the area's total and so the weights of all
-    its pairs; those pairs are recomputed from the logged pair counts and
-    written to the crosswalk log keyed by area and zone.
+def run_zone_counts_stream(postal: DataFrame, state_root: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Keep rows and areas per zone current as postal rows arrive.
+
+    ``state_root`` holds the checkpoint and the table; restarting with the
+    same root resumes where the last committed batch ended.
     """
-    counts = (
-        postal.where(F.col("area_id").isNotNull())
-        .groupBy("area_id", "zone_id")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
-    pair_log = f"{state_root}/area_zone_counts"
-    crosswalk_log = f"{state_root}/crosswalk"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select("zone_id", "area_id", "n_rows")
-        upsert_log.write_batch(changed, pair_log, batch_id)
-        log = upsert_log.read_log(spark, pair_log, PAIR_SCHEMA, up_to=batch_id)
-        # Read from the log, as using the batch again would run its aggregation again.
-        touched = log.where(F.col("batch_id") == batch_id).select("area_id").distinct()
-        pairs = upsert_log.current(log.join(touched, "area_id", "left_semi"), ["area_id", "zone_id"], ["n_rows"])
-        weights = (
-            pairs.withColumn("total_codes", F.sum("n_rows").over(Window.partitionBy("area_id")))
-            .where(F.col("zone_id").isNotNull())
-            .select(
-                "area_id",
-                "zone_id",
-                F.col("n_rows").alias("n_codes"),
-                "total_codes",
-                ratio("n_rows", "total_codes").alias("weight"),
-            )
-        )
-        upsert_log.write_batch(weights, crosswalk_log, batch_id)
-        upsert_log.maybe_snapshot(spark, pair_log, PAIR_SCHEMA, ["area_id", "zone_id"], ["n_rows"], batch_id, snapshot_every)
-        upsert_log.maybe_snapshot(
-            spark,
-            crosswalk_log,
-            CROSSWALK_SCHEMA,
-            ["area_id", "zone_id"],
-            ["n_codes", "total_codes", "weight"],
-            batch_id,
-            snapshot_every,
-        )
+    return _keep(pair_counts(postal, keep_null_areas=True), _zone_counts, ZONE_COUNTS_SCHEMA, state_root, available_now, processing_time)
 
-    return _start(counts, sink, f"{state_root}/checkpoint", available_now, processing_time)
 
+def streamed_zone_counts(spark: SparkSession, state_root: str) -> DataFrame:
+    """Per-zone rows, distinct areas and rows without an area, as they stand."""
+    return spark.read.schema(ZONE_COUNTS_SCHEMA).parquet(f"{state_root}/table")
 
-def streamed_crosswalk(spark: SparkSession, state_root: str) -> DataFrame:
-    """The crosswalk as it stands: the newest weights of each area and zone."""
-    log = upsert_log.read_log(spark, f"{state_root}/crosswalk", CROSSWALK_SCHEMA)
-    return upsert_log.current(log, ["area_id", "zone_id"], ["n_codes", "total_codes", "weight"])
+
+def run_crosswalk_stream(postal: DataFrame, state_root: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Keep the crosswalk current as postal rows arrive."""
+    return _keep(
+        pair_counts(postal), lambda pairs: _weights(pairs, "n_codes", "total_codes"), CROSSWALK_SCHEMA, state_root, available_now, processing_time
+    )
 
 
-LINK_SCHEMA = T.StructType([f for f in POSTAL_UPDATES.fields if f.name in ("link_id", "area_id", "zone_id", "withdrawn")])
-LINK_VALUES = ["area_id", "zone_id", "withdrawn"]
-PAIR_VALUES = ["n_links", "total_links"]
-CORRECTED_SCHEMA = T.StructType(CROSSWALK_SCHEMA.fields[:2] + [T.StructField(name, T.LongType()) for name in PAIR_VALUES])
+def streamed_crosswalk(spark: SparkSession, state_root: str) -> DataFrame:
+    """The crosswalk as it stands."""
+    return spark.read.schema(CROSSWALK_SCHEMA).parquet(f"{state_root}/table")
 
 
 def run_corrected_crosswalk_stream(
-    updates: DataFrame,
-    state_root: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
-    snapshot_every: int = upsert_log.SNAPSHOT_EVERY,
+    updates: DataFrame, state_root: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
     """Keep the crosswalk right while dated files bring corrections, withdrawals and late rows.
 
     The state store holds each link's row of the latest file, so a late row of
-    an earlier file changes nothing. Each batch counts the links of every area
-    that one of its links is or was in; a pair left without links is logged
-    with a count of 0, which deletes it for readers.
+    an earlier file changes nothing. A pair that lost its last link has no row.
     """
-    state = F.max_by(F.struct(*LINK_VALUES), "file_date").alias("state")
-    links = updates.groupBy("link_id").agg(state).select("link_id", "state.*")
-    link_log, crosswalk_log = f"{state_root}/links", f"{state_root}/crosswalk"
-    pair = ["area_id", "zone_id"]
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        upsert_log.write_batch(batch, link_log, batch_id)
-        log = upsert_log.read_log(spark, link_log, LINK_SCHEMA, up_to=batch_id)
-        moved = log.where(F.col("batch_id") == batch_id).select("link_id")
-        touched = log.join(moved, "link_id", "left_semi").select("area_id").distinct()
-        now = upsert_log.current(log, ["link_id"], LINK_VALUES).where(~F.col("withdrawn")).join(touched, "area_id", "left_semi")
-        counts = now.groupBy(*pair).agg(F.count(F.lit(1)).alias("n_links"))
-        counts = counts.withColumn("total_links", F.sum("n_links").over(Window.partitionBy("area_id")))
-        before = upsert_log.read_log(spark, crosswalk_log, CORRECTED_SCHEMA, up_to=batch_id - 1).join(touched, "area_id", "left_semi")
-        emptied = before.select(*pair, *[F.lit(0).cast("bigint").alias(v) for v in PAIR_VALUES])
-        changed = counts.where(F.col("zone_id").isNotNull()).unionByName(emptied).groupBy(*pair).agg(*[F.max(v).alias(v) for v in PAIR_VALUES])
-        upsert_log.write_batch(changed, crosswalk_log, batch_id)
-        upsert_log.maybe_snapshot(spark, link_log, LINK_SCHEMA, ["link_id"], LINK_VALUES, batch_id, snapshot_every)
-        upsert_log.maybe_snapshot(spark, crosswalk_log, CORRECTED_SCHEMA, pair, PAIR_VALUES, batch_id, snapshot_every)
-
-    return _start(links, sink, f"{state_root}/checkpoint", available_now, processing_time)
+    links = updates.groupBy("link_id").agg(F.max_by(F.struct("area_id", "zone_id", "withdrawn"), "file_date").alias("state"))
+    return _keep(links, _weights_of_links, CORRECTED_SCHEMA, state_root, available_now, processing_time)
 
 
 def corrected_crosswalk(spark: SparkSession, state_root: str) -> DataFrame:
     """The crosswalk of the links as they now stand."""
-    log = upsert_log.read_log(spark, f"{state_root}/crosswalk", CORRECTED_SCHEMA)
-    pairs = upsert_log.current(log, ["area_id", "zone_id"], PAIR_VALUES).where(F.col("n_links") > 0)
-    return pairs.withColumn("weight", ratio("n_links", "total_links"))
+    return spark.read.schema(CORRECTED_SCHEMA).parquet(f"{state_root}/table")
 
 
 # DuckDB statement of the per-zone counts the stream converges to, over the postal table.

@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from smallarea.operators import census as cen
 from smallarea.operators import census_years, dated_links, planning
@@ -70,10 +71,38 @@ def test_corrections_in_any_order_and_after_a_restart(spark, odd):
     for part in (3, 1, 0, 2):
         pq.write_table(table.slice(part * size, size), f"{folder}/{part}.parquet")
         stream = postal.postal_stream(spark, folder, schema=POSTAL_UPDATES)
-        postal.run_corrected_crosswalk_stream(stream, root, snapshot_every=3).awaitTermination()
+        postal.run_corrected_crosswalk_stream(stream, root).awaitTermination()
     assert_same_rows(postal.corrected_crosswalk(spark, root).toPandas(), duckdb_frame(odd, dated_links.CORRECTED_CROSSWALK_SQL))
 
 
+@pytest.mark.parametrize("written", [False, True], ids=["before the table", "after the table"])
+def test_a_stop_in_any_batch_leaves_the_right_table(spark, tmp_out, monkeypatch, written):
+    # Made-up links: one moves from area a1 to a3, one is withdrawn and comes back, one stays.
+    batches = [
+        [(1, _day(1), "c", "a1", "X", False), (2, _day(1), "c", "a2", "X", False), (3, _day(1), "c", "a2", "Y", False)],
+        [(1, _day(2), "c", "a3", "X", False), (2, _day(3), "c", "a2", "X", True)],
+        [(2, _day(4), "c", "a2", "Z", False), (3, _day(1), "c", "a2", "Y", False)],
+    ]
+    expected = [{("a1", "X", 1.0), ("a2", "X", 0.5), ("a2", "Y", 0.5)}, {("a3", "X", 1.0), ("a2", "Y", 1.0)}, {("a3", "X", 1.0), ("a2", "Y", 0.5), ("a2", "Z", 0.5)}]
+    write = postal.write_parquet
+
+    def stopped(table, path):
+        if written:
+            write(table, path)
+        raise RuntimeError("stopped")
+
+    folder, root = f"{tmp_out}/files", f"{tmp_out}/state"
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, POSTAL_UPDATES).coalesce(1).write.mode("append").parquet(folder)
+        stream = postal.postal_stream(spark, folder, schema=POSTAL_UPDATES)
+        monkeypatch.setattr(postal, "write_parquet", stopped)
+        with pytest.raises(StreamingQueryException):
+            postal.run_corrected_crosswalk_stream(stream, root).awaitTermination()
+        monkeypatch.setattr(postal, "write_parquet", write)
+        postal.run_corrected_crosswalk_stream(stream, root).awaitTermination()
+        assert {(r.area_id, r.zone_id, r.weight) for r in postal.corrected_crosswalk(spark, root).collect()} == expected[i]
+
+
 def test_extract_headed_by_labels(spark, tmp_out):
     profile = spark.createDataFrame([("1", 5, 2), ("2", None, 3)], "area_id string, v_1 long, v_2 long")
     catalog = spark.createDataFrame([("v_1", "Women, all", "count", True), ("v_2", "Women, all", "count", True)], "variable string, label string, unit string, requested boolean")

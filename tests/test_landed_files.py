@@ -15,7 +15,6 @@ from smallarea.plans import census, crosswalk
 from smallarea.sources.files import read_csv, write_csv
 from smallarea.sources.tables import read_table
 from smallarea.sources.workbook import decode_workbook
-from smallarea.streaming import upsert_log
 
 
 def test_missing_column_of_a_file_is_named(spark, tmp_out):
@@ -39,7 +38,7 @@ def test_headers_are_cleaned_and_types_applied(spark, tmp_out):
 
 
 def test_csv_keeps_text_exactly(spark, tmp_out):
-    rows = [("a1", 1), (" a1", 2), ("a1 ", 3), ("", 4), (None, 5)]
+    rows = [("a1", 1), (" a1", 2), ("a1 ", 3), ("", 4), (None, 5), ("two\nlines", 6), ("a\rb", 7), ("a\r\nb\n", 8), ('say "x", y\\', 9), ('"', 10), ("\\", 11)]
     df = spark.createDataFrame(rows, "area_id string, n int")
     write_csv(df, f"{tmp_out}/t")
     assert {(r.area_id, r.n) for r in read_csv(spark, f"{tmp_out}/t", df.schema).collect()} == set(rows)
@@ -52,20 +51,6 @@ def test_replaced_catchment_is_seen(spark, tmp_out):
         assert [r.area_id for r in crosswalk.catchment_areas(spark, tmp_out).collect()] == [{"A": "1", "B": "2"}[zone]]
 
 
-def test_half_written_snapshot_is_not_read(spark, tmp_out):
-    log, schema = f"{tmp_out}/log", spark.createDataFrame([], "k int, v int").schema
-    for batch in range(3):
-        upsert_log.write_batch(spark.createDataFrame([(batch, batch), (9, batch)], schema), log, batch)
-    # What a stop leaves behind: some rows of the snapshot and no mark.
-    spark.createDataFrame([(0, 0)], schema).write.parquet(f"{upsert_log.snapshots_path(log)}/batch_id=2")
-    expected = {(0, 0), (1, 1), (2, 2), (9, 2)}
-    for _ in range(2):
-        table = upsert_log.current(upsert_log.read_log(spark, log, schema), ["k"], ["v"])
-        assert {tuple(r) for r in table.collect()} == expected
-        upsert_log.maybe_snapshot(spark, log, schema, ["k"], ["v"], 2, every=3)
-    assert upsert_log.latest_snapshot(spark, log) == 2
-
-
 def test_cells_without_references_keep_their_places():
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"

@@ -2,9 +2,11 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from smallarea.operators import projection as proj
 from smallarea.plans import analysis, census, crosswalk, index, projection, zones
 
 
@@ -75,3 +77,31 @@ def test_method_comparison_scans_postal_rows_once(spark, sf001):
     final = out.getvalue().split("== Initial Plan ==")[0]
     postal_scans = [line for line in final.splitlines() if "FileScan parquet" in line and "postal_codes" in line]
     assert len(postal_scans) == 1, postal_scans
+
+
+ONE_SCAN_EACH = [index.join_coverage, index.run_summary, crosswalk.zone_area_counts, crosswalk.crosswalk_distinct_codes]
+
+
+@pytest.mark.parametrize("query", ONE_SCAN_EACH, ids=[q.__name__ for q in ONE_SCAN_EACH])
+def test_each_table_is_scanned_once(spark, sf001, query):
+    tables = re.findall(r"Location: .*/(\w+)\.parquet", plan(query(spark, sf001)).split("== Final Plan ==")[-1])
+    assert tables and len(tables) == len(set(tables))
+
+
+def test_building_a_disaggregation_runs_no_job_but_for_schemas(spark, sf001):
+    base, regions, control, projected = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("base_population", "health_regions", "control_totals", "pop_projection"))
+    spark.sparkContext.setJobGroup("build", "build")
+    try:
+        proj.disaggregate(proj.normalize_projection(projected), proj.area_shares(proj.prepare_base(base, regions), control), regions)
+        assert spark.sparkContext.statusTracker().getJobIdsForGroup("build") == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_group_totals_are_broadcast_whatever_the_limit(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for query in (projection.baseline_totals, projection.area_shares):
+            assert "SortMergeJoin" not in plan(query(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -56,15 +56,9 @@ def test_streaming_queries_over_whole_table(spark, sf001):
     assert_same_rows(streaming_plans.streaming_crosswalk(spark, sf001).toPandas(), expected)
 
 
-def test_compacted_logs_give_the_same_tables(spark, odd):
-    folder, _ = _split(odd, 5, [4, 2, 0, 3, 1])
-    root = tempfile.mkdtemp(prefix="run-stream-state-", dir="/tmp")
-    stream = postal.postal_stream(spark, folder, max_files_per_trigger=1)
-    postal.run_crosswalk_stream(stream, root, snapshot_every=2).awaitTermination()
-    assert sorted(os.listdir(root + "/crosswalk_snapshots")) == ["batch_id=1", "batch_id=3"]
-    expected = crosswalk_plans.crosswalk_build(spark, odd).toPandas()
-    assert_same_rows(postal.streamed_crosswalk(spark, root).toPandas(), expected)
-    zone_root = tempfile.mkdtemp(prefix="run-stream-state-", dir="/tmp")
-    stream = postal.postal_stream(spark, folder, max_files_per_trigger=1)
-    postal.run_zone_counts_stream(stream, zone_root, snapshot_every=2).awaitTermination()
-    assert_same_rows(postal.streamed_zone_counts(spark, zone_root).toPandas(), duckdb_frame(odd, ZONE_COUNTS_SQL))
+def test_a_stream_without_rows_has_an_empty_table(spark, tmp_out):
+    os.makedirs(f"{tmp_out}/files")
+    for run, read in ((postal.run_crosswalk_stream, postal.streamed_crosswalk), (postal.run_zone_counts_stream, postal.streamed_zone_counts)):
+        root = f"{tmp_out}/{run.__name__}"
+        run(postal.postal_stream(spark, f"{tmp_out}/files"), root).awaitTermination()
+        assert read(spark, root).count() == 0

@@ -1,12 +1,14 @@
 """Workbook ingest over small workbooks built here with zipfile; all cell contents are made up for the test."""
 
+import json
 import os
 import tempfile
 import zipfile
 
 import pytest
 
-from smallarea.sources.workbook import CELL_SCHEMA, column_number, read_workbook_cells, sheet_table
+from smallarea.__main__ import main
+from smallarea.sources.workbook import CELL_SCHEMA, column_number, read_sheets, read_workbook_cells, sheet_table
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -96,3 +98,46 @@ def test_repeated_and_missing_headers(spark):
     assert [tuple(r) for r in sheet_table(cells).select("an_id", "n", "n_2").collect()] == [(" 01", None, "")]
     with pytest.raises(ValueError, match="total"):
         sheet_table(cells, columns=["an_id", "total"])
+
+
+def _rows(*rows):
+    """Sheet rows of texts, from the first row on; an empty tuple is a row without cells."""
+    cell = '<c t="inlineStr"><is><t>{}</t></is></c>'
+    return "".join(f'<row r="{i}">' + "".join(cell.format(v) for v in row) + "</row>" for i, row in enumerate(rows, 1))
+
+
+@pytest.mark.parametrize(
+    ("sheets", "problem"),
+    [
+        ({"links": _rows((), ("2", "B"))}, "links of .*second.xlsx lacks required column.*: id, zone"),
+        ({"links": _rows(("id",), ("2",))}, "second.xlsx lacks required column.*: zone"),
+        ({"other": _rows(("id", "zone"), ("2", "B"))}, "second.xlsx lacks the sheet"),
+        ({"links": ""}, "second.xlsx lacks the sheet, or has nothing on it"),
+    ],
+    ids=["no header row", "no column", "no sheet", "empty sheet"],
+)
+def test_a_workbook_that_lacks_something_is_named(spark, tmp_out, sheets, problem):
+    good = {"links": _rows(("id", "zone"), ("1", "A"))}
+    _workbook(f"{tmp_out}/first.xlsx", good, [])
+    assert [tuple(r) for r in read_sheets(spark, tmp_out, "links", ["id", "zone"]).collect()] == [("1", "A")]
+    _workbook(f"{tmp_out}/second.xlsx", sheets, [])
+    with pytest.raises(ValueError, match=problem):
+        read_sheets(spark, tmp_out, "links", ["id", "zone"])
+
+
+def test_index_job_from_files_on_the_command_line(spark, tmp_out, capsys):
+    headers = ("DAUID", "households_dwellings_q_DA21", "material_resources_q_DA21", "age_labourforce_q_DA21", "racialized_NC_pop_q_DA21")
+    books = {
+        "postal": _rows(("DAuid", "FSA"), ("1", "A"), ("1", "A"), ("1", "B"), ("2", "B")),
+        "index": _rows(headers, ("1", "1", "2", "3", "4"), ("2", "5", "5", "5", "5")),
+    }
+    for name, rows in books.items():
+        os.makedirs(f"{tmp_out}/{name}")
+        _workbook(f"{tmp_out}/{name}/book.xlsx", {"data": rows}, [])
+    with open(f"{tmp_out}/population.csv", "w") as f:
+        f.write("DA UID,Sum of Pop\n1,300\n2,50\n")
+    folders = [word for name in books for word in (f"--{name}", f"{tmp_out}/{name}")]
+    assert main(["index-files", *folders, "--population", f"{tmp_out}/population.csv", "--out", f"{tmp_out}/out"]) == 0
+    written = spark.read.option("header", True).csv(json.loads(capsys.readouterr().out)["comparison"])
+    allocated = {r.zone_id: r.q1_allocated_pct for r in written.where("dimension = 'instability'").collect()}
+    assert {zone: round(float(pct), 6) for zone, pct in allocated.items()} == {"A": 100, "B": round(100 * 100 / 150, 6)}
