@@ -10,11 +10,11 @@ The cells are hash-partitioned by area and sorted once, then persisted; a
 persisted table keeps its partitioning, so the area sums of every round are
 computed inside the partitions, with no shuffle. Each round is one Spark
 job whose only shuffle carries one partial sum per group and task. Its
-result, the new g, is bounded by the number of control groups and comes
-back to the driver as literals, which also receives the largest margin error
-of the previous state; the loop stops when that error is small. Every round
-plans the same persisted cells with new literals, so the lineage does not
-grow with the rounds, and a lost cache partition is rebuilt from the inputs.
+result, the new g, has one number for each row of the control table and comes
+back to the driver, which also receives the largest margin error of the
+previous state; the loop stops when that error is small. Every round
+joins the same persisted cells to a new table of factors, so the lineage does
+not grow with the rounds, and a lost cache partition is rebuilt from the inputs.
 """
 
 from __future__ import annotations
@@ -22,14 +22,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smallarea.functions.values import ratio
 from smallarea.operators.projection import GROUP
-
-# Most control groups the factors are carried for as literals; control tables hold regions × bands × sexes.
-MAX_GROUPS = 100_000
+from smallarea.session import scratch_path
 
 
 def raking_cells(prepared: DataFrame, control: DataFrame, population: DataFrame) -> DataFrame:
@@ -43,12 +41,10 @@ def raking_cells(prepared: DataFrame, control: DataFrame, population: DataFrame)
     """
     controls = control.select(*GROUP, "control_pop")
     targets = population.distinct().groupBy("area_id").agg(F.sum("pop").alias("target"))
-    cells = (
-        prepared.where(F.col("pop") > 0)
-        .join(controls, GROUP)
-        .join(targets.where(F.col("target") > 0), "area_id")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    path = scratch_path(prepared.sparkSession, "raking-cells")
+    met = prepared.where(F.col("pop") > 0).join(controls, GROUP).join(targets.where(F.col("target") > 0), "area_id")
+    met.write.parquet(path)
+    cells = prepared.sparkSession.read.parquet(path)
     kept_groups = cells.select(*GROUP, "control_pop").distinct()
     region_control = kept_groups.groupBy("region").agg(F.sum("control_pop").alias("region_control"))
     area_targets = cells.select("area_id", "region", "target").distinct()
@@ -63,13 +59,6 @@ def raking_cells(prepared: DataFrame, control: DataFrame, population: DataFrame)
     )
 
 
-def _factor_map(factors: dict[str, float]) -> Column:
-    pairs = []
-    for key, value in factors.items():
-        pairs += [F.lit(key), F.lit(float(value))]
-    return F.create_map(*pairs)
-
-
 @dataclass
 class RakeResult:
     """The raked cells (with their margins, in ``fitted``), the rounds run and the largest margin error."""
@@ -77,17 +66,23 @@ class RakeResult:
     fitted: DataFrame
     rounds: int
     max_error: float
-    cells: DataFrame
-
-    def release(self) -> None:
-        """Drop the persisted cells once the raked result has been written."""
-        self.cells.unpersist()
 
     @property
     def raked(self) -> DataFrame:
         return self.fitted.select("area_id", "region", "age_band", "sex", "pop", "raked_pop")
 
 
+def _with_factors(cells: DataFrame, factors: list[tuple[str, float, float]]) -> DataFrame:
+    """Cells with their group's factor ``g`` and its value before, ``g_before``, and the area sums that follow from either."""
+    table = cells.sparkSession.createDataFrame(factors, "group_key string, g double, g_before double")
+    by_area = Window.partitionBy("area_id")
+    return (
+        cells.join(F.broadcast(table), "group_key")
+        .withColumn("_sum", F.sum(F.col("pop") * F.col("g")).over(by_area))
+        .withColumn("_sum_before", F.sum(F.col("pop") * F.col("g_before")).over(by_area))
+    )
+
+
 def rake(cells: DataFrame, tolerance: float = 1e-10, max_rounds: int = 10_000) -> RakeResult:
     """Fit raked_pop = pop × f(area) × g(group) to both margins by alternating rescaling.
 
@@ -96,47 +91,31 @@ def rake(cells: DataFrame, tolerance: float = 1e-10, max_rounds: int = 10_000) -
     rescaling. Cells whose error is still larger after ``max_rounds`` are an error.
     """
     stable = cells.repartition("area_id").sortWithinPartitions("area_id").persist(StorageLevel.MEMORY_AND_DISK)
-    groups = stable.select("group_key").distinct().limit(MAX_GROUPS + 1).collect()
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"raking supports at most {MAX_GROUPS} control groups")
-    by_area = Window.partitionBy("area_id")
-
-    def factor(g: dict[str, float]) -> Column:
-        return F.element_at(_factor_map(g), F.col("group_key"))
-
-    def area_factor(g: dict[str, float]) -> Column:
-        return ratio(F.col("area_target"), F.sum(F.col("pop") * factor(g)).over(by_area))
-
-    g_prev: dict[str, float] | None = None
-    g = {r.group_key: 1.0 for r in groups}
-    rounds = 0
-    error = float("inf")
-    while rounds < max_rounds:
-        step = stable.withColumn("_f", area_factor(g))
-        if g_prev is not None:
-            area_sum = F.sum(F.col("pop") * area_factor(g_prev) * factor(g)).over(by_area)
-            step = step.withColumn("_area_err", ratio(F.abs(area_sum - F.col("area_target")), F.col("area_target")))
-        else:
-            step = step.withColumn("_area_err", F.lit(float("inf")))
-        sums = (
-            step.groupBy("group_key")
-            .agg(
-                F.sum(F.col("pop") * F.col("_f")).alias("s"),
-                F.max("control_pop").alias("c"),
-                F.max("_area_err").alias("err"),
+    try:
+        factors = [(r.group_key, 1.0, None) for r in stable.select("group_key").distinct().collect()]
+        for rounds in range(max_rounds + 1):
+            # With the area factors of the round before, an area's cells sum to target × sum / sum before.
+            sums = (
+                _with_factors(stable, factors)
+                .groupBy("group_key")
+                .agg(
+                    F.sum(F.col("pop") * ratio("area_target", "_sum")).alias("s"),
+                    F.max("control_pop").alias("c"),
+                    F.max(F.abs(ratio("_sum", "_sum_before") - 1)).alias("err"),
+                    F.first("g").alias("g"),
+                )
+                .collect()
             )
-            .collect()
-        )
-        error = max((r.err for r in sums if r.err is not None), default=0.0)
-        if error <= tolerance:
-            break
-        g_prev, g = g, {r.group_key: (r.c / r.s if r.s else 0.0) for r in sums}
-        rounds += 1
-    else:
-        raise RuntimeError(f"after {max_rounds} rounds of raking an area still misses its target by {error:.3g} of it")
-    last_f = area_factor(g_prev if g_prev is not None else g)
-    fitted = stable.withColumn("raked_pop", F.col("pop") * last_f * factor(g))
-    return RakeResult(fitted, rounds, error, stable)
+            error = max((r.err for r in sums if r.err is not None), default=float("inf") if sums and not rounds else 0.0)
+            if error <= tolerance:
+                break
+            if rounds == max_rounds:
+                raise RuntimeError(f"after {max_rounds} rounds of raking an area still misses its target by {error:.3g} of it")
+            factors = [(r.group_key, r.c / r.s if r.s else 0.0, r.g) for r in sums]
+    finally:
+        stable.unpersist()
+    fitted = _with_factors(cells, factors).withColumn("raked_pop", F.col("pop") * ratio("area_target", "_sum_before") * F.col("g"))
+    return RakeResult(fitted.select(*cells.columns, "raked_pop"), rounds, error)
 
 
 def margin_errors(fitted: DataFrame) -> DataFrame:

@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from smallarea.functions.values import ratio
 from smallarea.operators.relational import sum_or_zero
-from smallarea.session import checkpoint_dir
+from smallarea.session import checkpoint_dir, scratch_path
 
 _ROW_BITS = 33
 # Type that sums doubles exactly (up to 18 decimals), independent of summation order.
 EXACT_SUM_TYPE = "decimal(38,18)"
+FRACTION_BUCKETS = 256
 
 
 def ordered_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -76,19 +77,30 @@ def largest_remainder(df: DataFrame, group_cols: Sequence[str], value: str, tie_
 
     Each row starts at floor(value); the group's target floor(sum + 0.5)
     minus the sum of floors is handed out one unit each to the rows with the
-    largest fractional parts, ties to the smaller ``tie_key``. The group sum
-    is taken in decimal, so a total lying on a half is rounded the same way
-    whatever order the partitions are summed in.
+    largest fractional parts, ties to the smaller ``tie_key``, which must be
+    unique within the group. The group sum is taken in decimal, so a total
+    lying on a half is rounded the same way whatever order the partitions are
+    summed in.
+
+    Counts of fractional parts in narrow buckets show in which bucket a
+    group's last unit falls, and only the rows of that bucket are sorted. So
+    ``df`` is read three times and must give the same rows each time.
     """
-    base = df.withColumn("_floor", F.floor(value).cast("bigint")).withColumn("_frac", F.col(value) - F.col("_floor"))
-    ranked = ordered_positions(base, group_cols, [F.col("_frac").desc(), F.col(tie_key).asc()])
-    exact_sum = F.sum(F.col(value).cast(EXACT_SUM_TYPE))
-    targets = ranked.groupBy(*group_cols).agg(
-        (F.floor(exact_sum + F.lit(0.5)).cast("bigint") - F.sum("_floor")).alias("_extra")
+    whole = F.floor(value).cast("bigint")
+    rows = df.withColumn("_frac", F.col(value) - whole).withColumn("_bucket", F.floor(F.col("_frac") * FRACTION_BUCKETS))
+    counts = rows.groupBy(*group_cols, "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(whole).alias("_whole"), F.sum(F.col(value).cast(EXACT_SUM_TYPE)).alias("_sum")
     )
-    with_extra = ranked.join(targets, list(group_cols))
-    units = F.when(F.col("position") <= F.col("_extra"), F.lit(1)).otherwise(F.lit(0))
-    return with_extra.withColumn(out, F.col("_floor") + units).drop("_floor", "_frac", "_extra", "position", "group_size")
+    group = Window.partitionBy(*group_cols)
+    units = F.floor(F.sum("_sum").over(group) + F.lit(0.5)).cast("bigint") - F.sum("_whole").over(group)
+    above = F.sum("_n").over(group.orderBy(F.col("_bucket").desc())) - F.col("_n")
+    left = counts.withColumn("_left", units - above).where(F.col("_left").between(1, F.col("_n"))).select(*group_cols, "_bucket", "_left")
+    near = rows.join(F.broadcast(left), [*group_cols, "_bucket"]).select(*group_cols, "_frac", tie_key, "_left")
+    ranked = ordered_positions(near, group_cols, [F.col("_frac").desc(), F.col(tie_key).asc()])
+    last = ranked.where(F.col("position") == F.col("_left")).select(*group_cols, F.col("_frac").alias("_last"), F.col(tie_key).alias("_last_key"))
+    gains = (F.col("_frac") > F.col("_last")) | ((F.col("_frac") == F.col("_last")) & (F.col(tie_key) <= F.col("_last_key")))
+    rounded = rows.join(F.broadcast(last), list(group_cols), "left").withColumn(out, whole + F.when(gains, F.lit(1)).otherwise(F.lit(0)))
+    return rounded.select(*df.columns, out)
 
 
 def quantile_groups(df: DataFrame, order: Sequence[Column], n_groups: int, out: str) -> DataFrame:
@@ -130,7 +142,10 @@ def integer_projection(projected: DataFrame) -> DataFrame:
 def zone_integer_projection(zone_proj: DataFrame) -> DataFrame:
     """Zone projections in whole persons, each year, band and sex keeping its rounded total over zones."""
     keys = ["year", "age_band", "sex"]
-    rows = zone_proj.where(F.col("projected_pop").isNotNull()).select(*keys, "zone_id", "projected_pop")
+    # Sums of shares can differ in the last digit from one reading to the next, so they are written once.
+    path = scratch_path(zone_proj.sparkSession, "zone-projection")
+    zone_proj.where(F.col("projected_pop").isNotNull()).select(*keys, "zone_id", "projected_pop").write.parquet(path)
+    rows = zone_proj.sparkSession.read.parquet(path)
     return largest_remainder(rows, keys, "projected_pop", "zone_id", "persons").select(
         "year", "zone_id", "age_band", "sex", "projected_pop", "persons"
     )
