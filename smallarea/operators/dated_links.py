@@ -88,6 +88,33 @@ def crosswalk_history(updates: DataFrame) -> DataFrame:
     )
 
 
+def crosswalk_update_impact(updates: DataFrame, population: DataFrame) -> DataFrame:
+    """Per file but the first and zone: its people before and after, and how many changed links alone brought or took.
+
+    An area's people are the same on all dates, so nothing here is growth.
+    Repeated population rows of an area count once; areas without one have no people.
+    """
+    dates = updates.select(FILE_DATE).distinct().withColumn("last_date", F.lag(FILE_DATE).over(Window.orderBy(FILE_DATE)))
+
+    def holds(day: str):
+        return (F.col("valid_from") <= F.col(day)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col(day)))
+
+    people = population.groupBy(AREA).agg(F.max("pop").alias("pop"))
+    periods = crosswalk_history(updates).join(people, AREA, "left").withColumn("pop", F.coalesce("pop", F.lit(0)))
+    # One row per published file.
+    compared = periods.join(F.broadcast(dates.where(F.col("last_date").isNotNull())), holds(FILE_DATE) | holds("last_date"))
+    before, after = (F.sum(F.when(holds(day), F.col("weight")).otherwise(0.0)) for day in ("last_date", FILE_DATE))
+    pairs = compared.groupBy(FILE_DATE, ZONE, AREA).agg(F.max("pop").alias("pop"), before.alias("before"), after.alias("after"))
+    had, has = F.col("pop") * F.col("before"), F.col("pop") * F.col("after")
+    return pairs.groupBy(FILE_DATE, ZONE).agg(
+        F.sum(had).alias("people_before"),
+        F.sum(has).alias("people_after"),
+        F.sum(F.greatest(has - had, F.lit(0.0))).alias("gained"),
+        F.sum(F.greatest(had - has, F.lit(0.0))).alias("lost"),
+        F.count_if(F.col("before") != F.col("after")).alias("n_areas"),
+    )
+
+
 # DuckDB statements of the queries on dated links, over the table of postal updates.
 POSTAL_FILE_REPORT_SQL = """
 WITH d AS (SELECT DISTINCT * FROM postal_updates), p AS (
@@ -138,3 +165,22 @@ CROSSWALK_HISTORY_SQL = (
 SELECT area_id, zone_id, valid_from, n.day AS valid_to, n_links, total_links, CAST(n_links AS DOUBLE) / total_links AS weight
 FROM periods LEFT JOIN numbered n ON n.i = last + 1"""
 )
+
+CROSSWALK_UPDATE_IMPACT_SQL = (
+    "WITH "
+    + _CROSSWALKS_BY_DATE_CTE
+    + """, p AS (SELECT area_id, max(pop) AS pop FROM area_population GROUP BY 1), w AS (
+    SELECT t.day, t.area_id, t.zone_id, CAST(n_links AS DOUBLE) / total_links AS weight, coalesce(pop, 0) AS pop
+    FROM totals t LEFT JOIN p ON p.area_id = t.area_id WHERE t.zone_id IS NOT NULL
+), steps AS (SELECT day, lag(day) OVER (ORDER BY day) AS last_day FROM dates), sides AS (
+    SELECT s.day, area_id, zone_id, pop, 0.0 AS before, weight AS after FROM w JOIN steps s ON s.day = w.day
+    UNION ALL SELECT s.day, area_id, zone_id, pop, weight, 0.0 FROM w JOIN steps s ON s.last_day = w.day
+), pairs AS (
+    SELECT day, zone_id, area_id, max(pop) AS pop, sum(before) AS before, sum(after) AS after
+    FROM sides WHERE day > (SELECT min(day) FROM dates) GROUP BY 1, 2, 3
+)
+SELECT day AS file_date, zone_id, sum(pop * before) AS people_before, sum(pop * after) AS people_after,
+       sum(greatest(pop * after - pop * before, 0.0)) AS gained, sum(greatest(pop * before - pop * after, 0.0)) AS lost,
+       count(*) FILTER (before <> after) AS n_areas
+FROM pairs GROUP BY 1, 2"""
+)

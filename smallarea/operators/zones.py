@@ -18,10 +18,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smallarea.functions.values import ratio
-from smallarea.operators.crosswalk import AREA, ZONE
-from smallarea.operators.projection import GROUP, SEXES, with_region
-from smallarea.operators.relational import broadcast_if_planned_small, sum_or_zero
+from smallarea.functions.ids import normalize_id
+from smallarea.functions.values import percent, ratio
+from smallarea.operators.crosswalk import AREA, CROSSWALK_BUILD_SQL, ZONE
+from smallarea.operators.distribution import DIMENSIONS
+from smallarea.operators.projection import GROUP, PROJECTION_DISAGGREGATION_SQL, SEXES, with_region
+from smallarea.operators.relational import broadcast_if_planned_small, stack_dimensions, sum_or_zero
 
 YOUNG_BANDS: tuple[str, ...] = ("0-17",)
 WORKING_BANDS: tuple[str, ...] = ("18-44", "45-64")
@@ -75,6 +77,23 @@ def zone_projection(normalized: DataFrame, shares: DataFrame, regions: DataFrame
     )
 
 
+def zone_deprivation_projection(normalized: DataFrame, shares: DataFrame, regions: DataFrame, crosswalk: DataFrame, index: DataFrame) -> DataFrame:
+    """Projected people of each zone by year, band and index quintile, for every dimension.
+
+    An area keeps its quintiles in every year. ``total`` also counts areas
+    without a quintile, so a zone's percentages can sum to under 100.
+    """
+    sources = [source for _, source in DIMENSIONS]
+    known = shares.where(F.col("share").isNotNull()).select(AREA, *GROUP, "share").join(crosswalk.select(AREA, ZONE, "weight"), AREA)
+    placed = known.join(normalize_id(index.select(AREA, *sources)), AREA, "left").withColumn("part", F.col("share") * F.col("weight"))
+    parts = stack_dimensions(placed, [ZONE, *GROUP, "part"], DIMENSIONS).groupBy("dimension", ZONE, "quintile", *GROUP).agg(F.sum("part").alias("part"))
+    projected = broadcast_if_planned_small(with_region(normalized, regions).where(F.col("region").isNotNull()), normalized)
+    keys = ["year", "dimension", ZONE, "age_band"]
+    people = parts.join(projected, GROUP).groupBy(*keys, "quintile").agg(F.sum(F.col("pop") * F.col("part")).alias("projected_pop"))
+    whole = people.withColumn("total", F.sum("projected_pop").over(Window.partitionBy(*keys)))
+    return whole.where(F.col("quintile").isNotNull()).select(*keys, "quintile", "projected_pop", "total", percent("projected_pop", "total").alias("pct"))
+
+
 def catchment_projection(zone_proj: DataFrame, catchment: DataFrame) -> DataFrame:
     """Projected population of the catchment as a whole by year, band and sex, with the zones contributing.
 
@@ -282,3 +301,19 @@ CATCHMENT_DEPENDENCY_RATIO_SQL = (
 )
 SELECT year, young, working, old, (young + old) / nullif(working, 0) AS ratio FROM g"""
 )
+
+ZONE_DEPRIVATION_PROJECTION_SQL = f"""
+WITH d AS ({PROJECTION_DISAGGREGATION_SQL}), x AS ({CROSSWALK_BUILD_SQL}), placed AS (
+    SELECT d.year, x.zone_id, d.age_band, d.projected_pop * x.weight AS people,
+           instability_q, deprivation_q, dependency_q, concentration_q
+    FROM d JOIN x ON x.area_id = d.area_id LEFT JOIN area_index i ON CAST(i.area_id AS VARCHAR) = d.area_id
+    WHERE d.projected_pop IS NOT NULL
+), long AS (
+    SELECT year, zone_id, age_band, people, unnest(['instability', 'deprivation', 'dependency', 'concentration']) AS dimension,
+           unnest([instability_q, deprivation_q, dependency_q, concentration_q]) AS quintile FROM placed
+), grouped AS (
+    SELECT year, dimension, zone_id, age_band, quintile, sum(people) AS projected_pop FROM long GROUP BY 1, 2, 3, 4, 5
+), whole AS (
+    SELECT *, sum(projected_pop) OVER (PARTITION BY year, dimension, zone_id, age_band) AS total FROM grouped
+)
+SELECT *, projected_pop / nullif(total, 0) * 100 AS pct FROM whole WHERE quintile IS NOT NULL"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from smallarea.operators import census as cen
 from smallarea.operators import census_years as years
+from smallarea.operators import suppressed
 from smallarea.sources.files import write_csv, write_parquet
 from smallarea.sources.tables import read_table
 
@@ -45,6 +46,18 @@ def fixed_share_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return years.fixed_share_backtest(years.expected_by_fixed_shares(counts))
 
 
+def suppressed_census_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimates of the age-sex counts that the census leaves out."""
+    census, catalog = (read_table(spark, tables_dir, name) for name in ("census_profile", "census_variables"))
+    return suppressed.estimate_suppressed(census, [v.variable for v in cen.age_sex_variables(catalog, census)])
+
+
+def run_completed_base_job(census: DataFrame, catalog: DataFrame, base_path: str) -> suppressed.EstimateError:
+    """Write the base table with suppressed counts estimated, and return the error on counts held out beside that of medians."""
+    write_parquet(suppressed.completed_base(census, catalog), base_path)
+    return suppressed.held_out_error(census, [v.variable for v in cen.age_sex_variables(catalog, census)])
+
+
 def run_fixed_share_backtest_job(history: DataFrame, catalog: DataFrame, regions: DataFrame, areas_path: str) -> DataFrame:
     """Write each area's expected and counted population by band and sex, and return the report summed from it.
 

@@ -117,3 +117,8 @@ def run_quarantine_job(postal: DataFrame, out_path: str) -> str:
     """Write postal rows lacking an area or a zone to a quarantine table, replacing earlier output."""
     write_parquet(cw.unlinked_postal_rows(clean_headers(postal)), out_path)
     return out_path
+
+
+def crosswalk_update_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People each zone gains or loses in every postal file through changed links alone."""
+    return dated_links.crosswalk_update_impact(read_table(spark, tables_dir, "postal_updates"), read_table(spark, tables_dir, "area_population"))

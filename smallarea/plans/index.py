@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smallarea.operators import crosswalk as cw
 from smallarea.operators import distribution as dist
-from smallarea.operators import quality
+from smallarea.operators import postal_index, quality
 from smallarea.sources.files import write_csv, write_partitioned
 from smallarea.sources.tables import read_table
 
@@ -173,6 +173,18 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.run_summary(dist.index_population(inputs.index, inputs.population), cw.ranked_pairs(inputs.postal))
 
 
+def postal_code_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely index quintiles of every postal code."""
+    inputs = IndexInputs.load(spark, tables_dir)
+    return postal_index.postal_code_index(inputs.postal, inputs.population, inputs.index)
+
+
+def run_postal_code_index_job(spark: SparkSession, tables_dir: str, out_path: str) -> str:
+    """Write the lookup as CSV with a header, replacing earlier output."""
+    write_csv(postal_code_index(spark, tables_dir), out_path)
+    return out_path
+
+
 @dataclass
 class IndexRun:
     """Paths the index job wrote and the reports it produced, as plain rows."""

@@ -97,3 +97,22 @@ def run_planning_profile_job(profile: DataFrame, out_path: str) -> str:
     """Write the planning sheet as CSV with a header, replacing earlier output."""
     write_csv(profile, out_path)
     return out_path
+
+
+def zone_deprivation_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projected people of each zone by year, age band and index quintile."""
+    regions = read_table(spark, tables_dir, "health_regions")
+    prepared = proj.prepare_base(read_table(spark, tables_dir, "base_population"), regions)
+    return zones.zone_deprivation_projection(
+        proj.normalize_projection(read_table(spark, tables_dir, "pop_projection")),
+        proj.area_shares(prepared, read_table(spark, tables_dir, "control_totals")),
+        regions,
+        _crosswalk(spark, tables_dir),
+        read_table(spark, tables_dir, "area_index"),
+    )
+
+
+def run_deprivation_projection_job(spark: SparkSession, tables_dir: str, out_path: str) -> str:
+    """Write the deprivation projection as CSV with a header, replacing earlier output."""
+    write_csv(zone_deprivation_projection(spark, tables_dir), out_path)
+    return out_path
