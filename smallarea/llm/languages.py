@@ -3,7 +3,7 @@
 For each language the frequent letter n-grams of labelled examples go into a
 Bloom filter. The filters of all languages lie side by side: every slot is a
 bit mask with one bit per language, so one lookup of an n-gram, the AND of its
-slots, returns all languages that have it at once. A document's language is
+slots, returns all languages that have it at once (64 at a time). A document's language is
 the one that has the largest share of its n-grams, after taking off the share
 that the filter would say it has of any n-gram at all.
 """
@@ -35,10 +35,13 @@ LEAST_KNOWN, SHORT_TEXT = 0.1, 40
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bloom filters of several languages: ``slots`` holds one bit per language, in the order of ``languages``."""
+    """Bloom filters of several languages: ``slots`` holds one bit per language, in the order of ``languages``.
+
+    Each array of slots has up to 64 languages.
+    """
 
     languages: list[str]
-    slots: np.ndarray
+    slots: list[np.ndarray]
     false_positives: np.ndarray
 
 
@@ -79,12 +82,12 @@ def learn_languages(examples: DataFrame, text: str = "text", lang: str = "lang")
     """Filters of every language among the examples, from about ``EXAMPLES_PER_LANGUAGE`` texts of each.
 
     Which texts are taken depends on their content alone. Rows without a text
-    or language are left out. More than 64 languages are an error.
+    or language are left out; without any row the filters know no language.
     """
     rows = examples.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().limit(65).collect()}
-    if not sizes or len(sizes) > 64:
-        raise ValueError(f"filters hold 1 to 64 languages; the examples have {len(sizes) or 'none'}")
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageFilters([], [], np.zeros(0))
     languages = sorted(sizes, key=lambda k: (-sizes[k], k))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, EXAMPLES_PER_LANGUAGE / sizes[k])])
     number = F.create_map(*[F.lit(x) for i, k in enumerate(languages) for x in (k, i)])
@@ -104,23 +107,31 @@ def learn_languages(examples: DataFrame, text: str = "text", lang: str = "lang")
     frequent = counted.join(F.broadcast(totals), "number").where(F.col("n") >= LEAST_SHARE * F.col("total"))
     # At most 1 / LEAST_SHARE n-grams of each language.
     learned = frequent.select("number", "gram").toPandas()
-    slots = np.zeros(SLOTS, np.uint64)
-    for at in _slots(learned["gram"].to_numpy(np.int64).view(np.uint64)):
-        np.bitwise_or.at(slots, at, np.uint64(1) << learned["number"].to_numpy().astype(np.uint64))
-    filled = np.array([np.mean(slots >> np.uint64(i) & np.uint64(1)) for i in range(len(languages))])
-    width = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= np.iinfo(t).bits)
-    return LanguageFilters(languages, slots.astype(width), filled**SLOTS_PER_GRAM)
+    grams, numbers = learned["gram"].to_numpy(np.int64).view(np.uint64), learned["number"].to_numpy()
+    parts, filled = [], []
+    for first in range(0, len(languages), 64):
+        held = min(len(languages) - first, 64)
+        own = (numbers >= first) & (numbers < first + 64)
+        slots = np.zeros(SLOTS, np.uint64)
+        for at in _slots(grams[own]):
+            np.bitwise_or.at(slots, at, np.uint64(1) << (numbers[own] - first).astype(np.uint64))
+        filled += [np.mean(slots >> np.uint64(i) & np.uint64(1)) for i in range(held)]
+        parts.append(slots.astype(next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if held <= np.iinfo(t).bits)))
+    return LanguageFilters(languages, parts, np.array(filled) ** SLOTS_PER_GRAM)
 
 
 def _shares(texts: list[str], filters: LanguageFilters) -> tuple[np.ndarray, np.ndarray]:
     """Corrected share of each text's n-grams that each language has, and the number of its n-grams."""
     grams, text = _grams(texts)
     first, *others = _slots(grams)
-    having = filters.slots[first]
-    for at in others:
-        having = having & filters.slots[at]
     n = np.bincount(text, minlength=len(texts))
-    hits = np.stack([np.bincount(text, having >> having.dtype.type(i) & having.dtype.type(1), len(texts)) for i in range(len(filters.languages))], 1)
+    hits = np.zeros((len(texts), len(filters.languages)))
+    for k, slots in enumerate(filters.slots):
+        having = slots[first]
+        for at in others:
+            having = having & slots[at]
+        for i in range(64 * k, min(64 * k + 64, len(filters.languages))):
+            hits[:, i] = np.bincount(text, having >> having.dtype.type(i - 64 * k) & having.dtype.type(1), len(texts))
     wrong = filters.false_positives
     return np.clip((hits / np.maximum(n, 1)[:, None] - wrong) / (1 - wrong), 0, 1), n
 
@@ -129,16 +140,18 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters, text: str
     """``documents`` with ``lang_pred`` and ``score``, the share of the text's n-grams known in that language.
 
     Only the whole text counts. A null text, or one without a letter, is
-    ``und`` with score 0. Of equally good languages the one with most examples
+    ``und`` with score 0, and so is every text if the filters know no language. Of equally good languages the one with most examples
     is taken. Each input row gives one row; columns with the new names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(filters)
     rows = documents.drop("lang_pred", "score")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array(shared.value.languages, object)
+        names = np.array([*shared.value.languages, UNDETERMINED], object)
         for batch, texts in pieces(batches, text, 1 << 18):
             shares, n = _shares(texts, shared.value)
+            # A last column for texts that no language is known for.
+            shares = np.hstack([shares, np.full((len(texts), 1), 0.0 if not shared.value.languages else -1.0)])
             best = shares.argmax(1)
             language = np.where(n > 0, names[best], UNDETERMINED)
             score = np.where(n > 0, shares[np.arange(len(texts)), best], 0.0)
@@ -152,11 +165,17 @@ def keep_known_languages(documents: DataFrame, text: str = "text", lang: str = "
     """The documents written in a language that the labelled ones among them have; columns as before.
 
     Texts without a letter go, and so do those of which hardly any n-gram is
-    known. Texts too short to tell are kept.
+    known. Texts too short to tell are kept. If no document is labelled, no
+    language can be told from another, and all documents stay.
     """
-    found = identify_languages(documents, learn_languages(documents, text, lang))
-    known = (F.col("score") >= LEAST_KNOWN) | (F.length(text) < SHORT_TEXT)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & known).select(*documents.columns)
+    filters = learn_languages(documents, text, lang)
+    if not filters.languages:
+        return documents
+    # The row goes along as one column, so that its own names cannot clash with those of the prediction.
+    whole = documents.select(F.col(text).alias("text"), F.struct("*").alias("row"))
+    found = identify_languages(whole, filters)
+    known = (F.col("score") >= LEAST_KNOWN) | (F.length("text") < SHORT_TEXT)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & known).select("row.*")
 
 
 def held_out(doc_id: str = "doc_id"):

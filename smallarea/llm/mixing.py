@@ -101,10 +101,11 @@ def mix_documents(documents: DataFrame, **how) -> DataFrame:
     sized = documents.select("doc_id", "source", word_count().alias("size"), key.alias("_key"))
     copies = plan_copies(sized, **how).where("copies > 0").groupBy("_key").agg(F.sum("copies").cast("int").alias("_copies"))
     # Equal rows have one key; the copies of all of them are counted there.
-    numbered = documents.withColumn("_key", key)
-    place = F.row_number().over(Window.partitionBy("_key").orderBy("doc_id"))
+    # A row goes along as one column, so that its names cannot clash with those used here.
+    numbered = documents.select(key.alias("_key"), F.struct("*").alias("row"))
+    place = F.row_number().over(Window.partitionBy("_key").orderBy("row.doc_id"))
     taken = numbered.join(copies, "_key").withColumn("_place", place).where("_place = 1")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*documents.columns)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "_copies"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

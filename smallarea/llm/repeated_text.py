@@ -173,7 +173,8 @@ _FOUND = "anchor bigint, content bigint, low int, high int"
 def _transformed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Repeated strings among stretches of equal anchors, as ranges of starts relative to the anchor.
 
-    Rows come sorted by anchor.
+    Rows come sorted by anchor and content. Of rows with both alike, which
+    equal documents bring, the first is used.
     """
     left = length - min(ANCHOR, length)
     width = left + length
@@ -199,8 +200,14 @@ def _transformed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
             ["anchor", "content", "low", "high"],
         )
 
-    symbols, rows, newest = _Columns(width), [], None
-    for whole in batches:
+    symbols, rows, newest, last = _Columns(width), [], None, (None, None)
+    for received in batches:
+        if not received.num_rows:
+            continue
+        pair = [received[c].to_numpy() for c in ("anchor", "content")]
+        new = np.append(last != (pair[0][0], pair[1][0]), (pair[0][1:] != pair[0][:-1]) | (pair[1][1:] != pair[1][:-1]))
+        last = pair[0][-1], pair[1][-1]
+        whole = received.filter(pa.array(new))
         anchors = whole["anchor"].to_numpy()
         cuts = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
         start = 0
@@ -275,10 +282,10 @@ def _repeats(texts: DataFrame, length: int, large_group: int) -> DataFrame:
         F.substring("bytes", F.col("at") + F.col("low") + 1, F.col("high") - F.col("low") + length).alias("around"),
         *[c for c in texts.columns if c not in ("doc_key", "bytes")],
     )
-    usual = around.where("not large").repartition("anchor").sortWithinPartitions("anchor")
-    found = usual.mapInArrow(lambda b: _transformed(b, length), _FOUND).union(_strings_by_hash(around.where("large"), length))
+    usual = around.where("not large").repartition("anchor").sortWithinPartitions("anchor", "content")
+    found = usual.mapInArrow(lambda b: _transformed(b, length), _FOUND).union(_strings_by_hash(around.where("large").dropDuplicates(["anchor", "content"]), length))
     compared = differing.join(found, ["anchor", "content"]).select("doc_key", (at + F.col("low")).alias("first"), (at + F.col("high")).alias("last"))
-    return alike.union(compared).groupBy("doc_key").agg(F.collect_list(F.struct("first", "last")).alias("found"))
+    return alike.union(compared).groupBy("doc_key").agg(F.collect_set(F.struct("first", "last")).alias("found"))
 
 
 def _removed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

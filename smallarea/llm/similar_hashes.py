@@ -202,13 +202,15 @@ def keep_one_of_each_group(
     """
     checkpoint_dir(documents.sparkSession)
     # Rows with the same id and text are in one group, so the two together tell which group a row may stand for.
-    keyed = documents.withColumn("_key", F.to_json(F.struct("doc_id", F.sha2(text, 256).alias("text"))))
-    prints = fingerprint_documents(keyed.select("doc_id", "_key", text), words, text).checkpoint()
+    # A row goes along as one column, so that its names cannot clash with those used here.
+    key = F.to_json(F.struct("doc_id", F.sha2(text, 256).alias("text")))
+    keyed = documents.select(key.alias("_key"), F.struct("*").alias("row"))
+    prints = fingerprint_documents(documents.select("doc_id", key.alias("_key"), F.col(text).alias("text")), words).checkpoint()
     named = _named_groups(prints, max_distance, F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_key")))
     firsts = named.groupBy("group").agg(F.min("first").alias("first")).select("first._key")
     rest = [c for c in documents.columns if c not in ("doc_id", text)]
-    order = F.xxhash64(F.to_json(F.struct(*rest))) if rest else F.lit(0)
-    kept = keyed.join(firsts, "_key", "left_semi").groupBy("_key").agg(F.min_by(F.struct(*documents.columns), order).alias("row"))
+    order = F.xxhash64(F.to_json(F.struct(*[F.col("row").getField(c) for c in rest]))) if rest else F.lit(0)
+    kept = keyed.join(firsts, "_key", "left_semi").groupBy("_key").agg(F.min_by("row", order).alias("row"))
     return kept.select("row.*")
 
 
