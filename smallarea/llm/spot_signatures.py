@@ -132,9 +132,11 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     Documents are taken in descending order of ``doc_id``, the first after the
     last; the edit replaces the last third of a text by the start of the next
     document. Null counts as an empty text. Each row gives one row; equal rows
-    count as one document in the order.
+    count as one document in the order. ``next_id`` is the next document's.
     """
-    keyed = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("key"))
+    # Both joins below need all these columns, so Spark shuffles the texts once, with their signatures.
+    whole = F.coalesce("text", F.lit(""))
+    keyed = documents.select("doc_id", whole.alias("text"), F.xxhash64("doc_id", "text").alias("key"), signatures(whole).alias("found"))
     order = keyed.select("doc_id", "key", F.char_length("text").alias("n_chars")).distinct()
     placed = ordered_positions(order, [], [F.col("doc_id").desc_nulls_last(), F.col("key").asc()])
     after = placed.select((F.col("position") % F.col("group_size") + 1).alias("position"), F.col("key").alias("of"), (F.col("n_chars") / 3).cast("int").alias("replaced"))
@@ -142,17 +144,19 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     heads = keyed.join(following, "key").select(
         F.col("of").alias("key"), "replaced",
         F.expr("left(text, replaced)").alias("head"),
-        signatures(F.col("text")).alias("next_found"),
+        F.col("found").alias("next_found"),
+        F.col("doc_id").alias("next_id"),
     ).dropDuplicates(["key"])
     edited = F.concat(F.expr("left(text, char_length(text) - replaced)"), "head")
-    both = keyed.join(heads, "key").select("doc_id", "text", edited.alias("edited"), "next_found")
+    both = keyed.join(heads, "key").select("doc_id", "text", "found", edited.alias("edited"), "next_found", "next_id")
     found = both.select(
         "doc_id",
         F.char_length("text").cast("bigint").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        signatures(F.col("text")).alias("found"),
+        "found",
         signatures(F.col("edited")).alias("edited_found"),
         "next_found",
+        "next_id",
     )
     return found.select(
         "doc_id", "n_chars", "edited_sha256",
@@ -160,6 +164,7 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
         as_text("edited_found").alias("edited_fingerprint"),
         likeness("found", "edited_found").alias("near_edited"),
         likeness("found", "next_found").alias("near_next"),
+        "next_id",
     )
 
 

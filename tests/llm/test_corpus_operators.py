@@ -258,6 +258,120 @@ def test_empty_tables(spark, odd_documents):
         spot_signatures.compare_with_next(none),
         licenses.scan_licenses(none),
         page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")),
+        languages.identify_languages(none, languages.learn_languages(none)),
+        languages.keep_known_languages(none),
+        similar_hashes.keep_one_of_each_group(none),
         neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)),
     ):
         assert result.count() == 0
+
+
+def test_documents_without_labels_stay(spark, odd_documents):
+    bare = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    filters = languages.learn_languages(bare)
+    assert {(r.lang_pred, r.score) for r in languages.identify_languages(bare, filters).collect()} == {("und", 0.0)}
+    assert languages.keep_known_languages(bare).count() == bare.count()
+
+
+def test_more_languages_than_a_mask_has_bits(spark):
+    # Seventy made-up languages, each with words of its own.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [" ".join(f"{letters[i % 26]}{letters[i // 26]}{letters[(i * 7 + k) % 26]}{letters[k]}o" for k in range(20)) for i in range(70)]
+    examples = spark.createDataFrame([(t, f"l{i}") for i, t in enumerate(texts)], "text string, lang string")
+    found = languages.identify_languages(examples, languages.learn_languages(examples))
+    assert found.where("lang = lang_pred").count() == 70
+
+
+def test_predictions_equal_those_of_exact_sets(spark, sf001):
+    # The filters' languages, asked with sets of n-grams in place of Bloom filters.
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").where("lang is not null and length(text) between 200 and 2000").limit(300)
+    rows = documents.collect()
+    filters = languages.learn_languages(documents)
+    counts = {k: Counter(languages._grams([r.text for r in rows if r.lang == k])[0].tolist()) for k in filters.languages}
+    known = {k: {g for g, n in c.items() if n >= languages.LEAST_SHARE * c.total()} for k, c in counts.items()}
+
+    def best(text):
+        grams = languages._grams([text])[0].tolist()
+        return max(filters.languages, key=lambda k: sum(g in known[k] for g in grams))
+
+    found = {r.doc_id: r.lang_pred for r in languages.identify_languages(documents, filters).collect()}
+    assert sum(found[r.doc_id] == best(r.text) for r in rows) >= 0.99 * len(rows)
+
+
+def test_columns_with_names_used_inside_pass_through(spark, odd_documents):
+    names = ["_key", "_copies", "_copy", "_place", "row", "lang_pred", "score", "found", "position"]
+    clashing = odd_documents.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in names})
+    for step in (languages.keep_known_languages, similar_hashes.keep_one_of_each_group, mixing.mix_documents):
+        kept = step(clashing)
+        assert kept.columns == clashing.columns
+        rows = kept.where("doc_id is not null").collect()
+        assert rows and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+
+
+def test_equal_rows_share_their_ranges(spark):
+    # A made-up text without repeats of its own, three hundred times, and once with another end.
+    text = " ".join(f"word{i * 7919 % 10007}" for i in range(300))
+    rows = [(1, text)] * 300 + [(2, text[:1500] + "; another end")]
+    left = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, bytes(r.kept)) for r in left) == {(1, b""): 300, (2, b"; another end"): 1}
+    ranges = repeated_text._repeats(spark.createDataFrame([(i and 1, t.encode()) for i, t in rows[:-1]], "doc_key long, bytes binary"), 200, 200_000)
+    assert max(len(r.found) for r in ranges.collect()) <= len(text)
+
+
+def test_groups_equal_brute_force(spark, odd_documents):
+    rows = [(r.doc_id, plain_fingerprint(r.text or "")) for r in odd_documents.collect()]
+    prints = {p for _, p in rows}
+    group = {p: {p} for p in prints}
+    for a in prints:
+        for b in prints:
+            if (a ^ b).bit_count() <= 4 and group[a] is not group[b]:
+                group[a] |= group[b]
+                for p in group[b]:
+                    group[p] = group[a]
+    smallest = {p: min(i for i, q in rows if i is not None and q in group[p]) for p in prints if any(i is not None and q in group[p] for i, q in rows)}
+    found = similar_hashes.near_duplicate_groups(odd_documents).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == Counter((i, smallest.get(p)) for i, p in rows)
+
+
+def test_edited_texts_equal_brute_force(spark, odd_documents):
+    # Ids must be unique for a next document to be defined.
+    documents = odd_documents.where("doc_id not in (3, 7)").select("doc_id", "text")
+    rows = sorted(((r.doc_id, r.text or "") for r in documents.collect()), reverse=True)
+    found = {r.doc_id: r for r in spot_signatures.compare_with_next(documents).collect()}
+    prints = {i: r.fingerprint for i, r in found.items()}
+    for (i, text), (after, following) in zip(rows, rows[1:] + rows[:1]):
+        edited = text[: len(text) - len(text) // 3] + following[: len(text) // 3]
+        assert (found[i].n_chars, found[i].edited_sha256, found[i].next_id) == (len(text), hashlib.sha256(edited.encode()).hexdigest(), after)
+        a, b = ({p[k : k + 8] for k in range(0, len(p), 8)} for p in (prints[i], prints[after]))
+        assert found[i].near_next == pytest.approx(len(a & b) / len(a | b))
+
+
+ARTICLES = [
+    # Reader comments marked up as articles, and a teaser in a sidebar.
+    ('<article><p>a</p><section class="comments"><article class="comment-body">no</article></section><p>b</article>', ["a", "b"]),
+    ("<aside><article>teaser</article></aside><article>x</article>", ["x"]),
+    # An id that says what a heading is about, and an attribute that only ends in id.
+    ('<article><h2 id="related-work">Related</h2><div data-grid="ad">kept</div></article>', ["Related", "kept"]),
+    ('<div class="post has-sidebar"><article>x</article></div>', ["x"]),
+    # A notice without an end tag, a banner that was never closed, parts removed from within a sentence.
+    ('<article><p class="notice">n<p>rest</article>', ["rest"]),
+    ('<div class="banner"><p>x<article>text</article>', ["text"]),
+    ('<article><p>one <button>x</button>two <span class="ad">y</span>three</p></article>', ["one two three"]),
+]
+
+
+@pytest.mark.parametrize(("page", "blocks"), ARTICLES)
+def test_blocks_of_an_article(page, blocks):
+    assert page_text.page_blocks(page) == (blocks, [], True)
+
+
+@pytest.mark.parametrize("slip", ['<a href="x ', "<a '", "<script ", '<a b="x>t</a> ', "<p class='ad'>", "</div>"])
+def test_broken_markup_takes_time_in_proportion(slip):
+    import time
+
+    def seconds(size):
+        start = time.process_time()
+        page_text.page_blocks("<article>" + slip * (size // len(slip)))
+        return time.process_time() - start
+
+    assert seconds(1 << 20) < 40 * max(seconds(1 << 16), 0.01)
