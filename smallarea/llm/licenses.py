@@ -6,7 +6,8 @@ from a notice still holds one of them. An inverted index leads from a kept hash
 to the notices that have it. Where a document has such a hash, the notice is
 aligned with the words around it, inserting and leaving out words as needed but
 never drifting further than a band allows. What share of the notice is matched
-decides, and the matched words give the span.
+decides, and the matched words give the span. Licences of one family differ
+in few words, so these must be among the matched ones.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from smallarea.llm.batches import pieces
-from smallarea.llm.license_templates import TEMPLATES
+from smallarea.llm.license_templates import TELLING, TEMPLATES
 
 GRAM, WINNOW = 3, 2
 # Words that an alignment may be ahead or behind.
@@ -37,6 +38,7 @@ class NoticeIndex:
     notices: list[list[int]] = field(default_factory=list)
     words: dict[str, int] = field(default_factory=dict)
     places: dict[int, list[tuple[int, int]]] = field(default_factory=dict)
+    telling: Mapping[str, str] = field(default_factory=dict)
 
 
 def _gram_hashes(words: np.ndarray) -> np.ndarray:
@@ -48,9 +50,9 @@ def _gram_hashes(words: np.ndarray) -> np.ndarray:
     return hashed
 
 
-def index_notices(templates: Mapping[str, Sequence[str]] = TEMPLATES) -> NoticeIndex:
-    """Index of the notices in ``templates``, each of ``GRAM`` words or more."""
-    index = NoticeIndex()
+def index_notices(templates: Mapping[str, Sequence[str]] = TEMPLATES, telling: Mapping[str, str] = TELLING) -> NoticeIndex:
+    """Index of the notices in ``templates``, each of ``GRAM`` words or more; ``telling`` has patterns that their words must match."""
+    index = NoticeIndex(telling=telling)
     for name, texts in templates.items():
         for text in texts:
             words = [index.words.setdefault(w, len(index.words) + 1) for w in _WORD.findall(text.lower())]
@@ -89,8 +91,8 @@ def align(notice: Sequence[int], words: Sequence[int], start: int, band: int = B
     return n, first, last
 
 
-def notices_in(text: str, numbers: np.ndarray, hits: np.ndarray, index: NoticeIndex, least: float) -> list[dict]:
-    """The notices in one text, of overlapping ones that with most matched words; spans in characters."""
+def notices_in(text: str, said: list[str], numbers: np.ndarray, hits: np.ndarray, index: NoticeIndex, least: float) -> list[dict]:
+    """The notices in one text, given with its words, of overlapping ones that with most matched words; spans in characters."""
     words = numbers.tolist()
     hashes = _gram_hashes(numbers)
     starts = sorted({(notice, at - place) for at in hits.tolist() for notice, place in index.places[int(hashes[at])]})
@@ -102,8 +104,9 @@ def notices_in(text: str, numbers: np.ndarray, hits: np.ndarray, index: NoticeIn
         before = (notice, start)
         n, first, last = align(index.notices[notice], words, start)
         coverage = n / len(index.notices[notice])
-        if coverage >= least:
-            found.append((n, coverage, first, last, index.names[notice]))
+        name = index.names[notice]
+        if coverage >= least and re.search(index.telling.get(name, ""), " ".join(said[first : last + 1])):
+            found.append((n, coverage, first, last, name))
     chosen: list[tuple] = []
     for one in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[4])):
         if all(one[3] < c[2] or c[3] < one[2] for c in chosen):
@@ -144,7 +147,7 @@ def scan_licenses(documents: DataFrame, index: NoticeIndex | None = None, least:
             at, rows = [], []
             for i in np.unique(owner).tolist():
                 first = int(ends[i]) - len(found[i])
-                notices = notices_in(texts[i], numbers[first : int(ends[i])], hits[owner == i] - first, index, least)
+                notices = notices_in(texts[i], found[i], numbers[first : int(ends[i])], hits[owner == i] - first, index, least)
                 at += [i] * len(notices)
                 rows += notices
             kept = {name: batch[name].take(pa.array(at, pa.int64())) for name in batch.schema.names if name != text}

@@ -375,3 +375,30 @@ def test_broken_markup_takes_time_in_proportion(slip):
         return time.process_time() - start
 
     assert seconds(1 << 20) < 40 * max(seconds(1 << 16), 0.01)
+
+
+def test_relatives_of_a_licence_are_told_apart(spark):
+    gnu = "free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+        "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+        "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. {}"
+        "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."
+    )
+    third = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+    texts = {
+        "This program is " + gnu.format("General Public License", "2"): "GPL-2.0",
+        "This program is " + gnu.format("General Public License", "3"): "GPL-3.0",
+        "This library is " + gnu.format("Lesser General Public License", "2.1"): "LGPL-2.1",
+        "This library is " + gnu.format("Lesser General Public License", "3"): "LGPL-3.0",
+        "This program is " + gnu.format("Affero General Public License", "3"): "AGPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.": "GPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.  If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.": "MPL-2.0",
+        bsd.format(""): "BSD-2-Clause",
+        bsd.format(third): "BSD-3-Clause",
+        "Licensed under CC BY-ND 4.0.": None,
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Released under the BSD License.": None,
+    }
+    found = licenses.scan_licenses(spark.createDataFrame([(t, t) for t in texts], "whole string, text string")).collect()
+    assert {(r.whole, r.license) for r in found} == {(t, name) for t, name in texts.items() if name}
