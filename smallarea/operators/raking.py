@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,7 +75,10 @@ class RakeResult:
 
 def _with_factors(cells: DataFrame, factors: list[tuple[str, float, float]]) -> DataFrame:
     """Cells with their group's factor ``g`` and its value before, ``g_before``, and the area sums that follow from either."""
-    table = cells.sparkSession.createDataFrame(factors, "group_key string, g double, g_before double")
+    columns = zip(*factors) if factors else ([], [], [])
+    # An Arrow table becomes a local relation, which needs no job of its own.
+    kinds = {"group_key": pa.string(), "g": pa.float64(), "g_before": pa.float64()}
+    table = cells.sparkSession.createDataFrame(pa.table({name: pa.array(values, kind) for (name, kind), values in zip(kinds.items(), columns)}))
     by_area = Window.partitionBy("area_id")
     return (
         cells.join(F.broadcast(table), "group_key")
