@@ -11,8 +11,8 @@ encoded once for the whole corpus:
 3. Every block puts the ids at their positions.
 
 What is shuffled is a block's word list and positions, packed as bytes, not
-one row per word occurrence. Blocks and buckets have a bounded size whatever
-the corpus, and a very common word reaches a bucket once per block.
+one row per word occurrence. Blocks have a bounded size whatever the corpus,
+every task has one bucket, and a very common word reaches it once per block.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_CHARS = 8 << 20
 # Distinct words whose ids a bucket keeps at hand; beyond this many it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+# Keys that lead to a bucket, about. Rows are grouped by key, so a group is that part of a bucket.
+KEYS_PER_BUCKET = 64
 
 _SHIPPED = "place bigint, block bigint, bucket int, content binary, positions binary"
 
@@ -76,10 +78,19 @@ class _Numbers(dict):
         return self[word]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], text: str, buckets: int) -> Iterator[pa.RecordBatch]:
+def _keys_of_buckets(spark: SparkSession, buckets: int) -> list[list[int]]:
+    """Keys below 0 for every bucket, chosen so that hash partitioning gives each bucket a partition of its own."""
+    keys: list[list[int]] = [[] for _ in range(buckets)]
+    numbers = spark.range(-KEYS_PER_BUCKET * buckets, 0)
+    for partition, key in numbers.select(F.pmod(F.hash("id"), F.lit(buckets)), "id").collect():
+        keys[partition].append(key)
+    return keys
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], text: str, keys: list[list[int]]) -> Iterator[pa.RecordBatch]:
     """One row with the positions of each block, and one with its words for each bucket."""
     schema = pa.schema([("place", pa.int64()), ("block", pa.int64()), ("bucket", pa.int32()), ("content", pa.binary()), ("positions", pa.binary())])
-    block = TaskContext.get().partitionId() << 32
+    block, buckets = TaskContext.get().partitionId() << 32, len(keys)
     numbers, rows, positions, counts, chars = _Numbers(), [], [], [], 0
 
     def shipped() -> pa.RecordBatch:
@@ -95,7 +106,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], text: str, buckets: int) -> Itera
         for i in np.flatnonzero(np.diff(edges)).tolist():
             own = [words[k] for k in order[edges[i] : edges[i + 1]].tolist()]
             lengths = np.fromiter(map(len, own), np.int64, len(own))
-            out.append((-1 - i, block, i, zstandard.compress(b"".join(own), 1), _pack(lengths)))
+            key = keys[i][zlib.crc32(b"%d" % block) % len(keys[i])]
+            out.append((key, block, i, zstandard.compress(b"".join(own), 1), _pack(lengths)))
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
     for batch, texts in pieces(batches, text):
@@ -166,12 +178,13 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int], text: str =
     """
     spark = documents.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = _keys_of_buckets(spark, buckets)
     shared = spark.sparkContext.broadcast(ranks)
     rows = documents.drop("token_ids")
     rest = rows.drop(text)
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema.fields]
     # Both uses below read this one shuffle.
-    shipped = rows.mapInArrow(lambda b: _blocks(b, text, buckets), _SHIPPED).repartition(buckets, "place")
+    shipped = rows.mapInArrow(lambda b: _blocks(b, text, keys), _SHIPPED).repartition(buckets, "place")
     words = shipped.mapInArrow(lambda b: _encoded_words(b, shared.value), "block bigint, bucket int, ids binary, lengths binary")
     schema = rest.limit(0).toArrow().schema.append(pa.field("token_ids", pa.list_(pa.int32())))
     both = shipped.groupBy("place").cogroup(words.groupBy("block"))

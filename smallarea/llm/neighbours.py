@@ -32,6 +32,8 @@ WINDOW_SHARE = 0.1
 # The least vectors on either side that a query is compared with, and the vectors of a chunk.
 LEAST_WINDOW = 200
 CHUNK = 2000
+# Places of a curve whose queries meet a chunk together, so that no group grows with the data.
+QUERY_BLOCK = 100_000
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -105,7 +107,9 @@ def _cosine(a: str, b: str):
     return dot(a, b) / (F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, window_share: float = WINDOW_SHARE) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, is_query, k: int = 5, window_share: float = WINDOW_SHARE, query_block: int = QUERY_BLOCK
+) -> DataFrame:
     """The ``k`` nearest rows found for every row of ``vectors`` where ``is_query`` holds.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Nearness is the cosine, ties
@@ -130,20 +134,24 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, window_share: f
     placed = ordered_positions(curves, ["size", "curve"], [F.col("key").asc(), F.col("first_id").asc()])
     on_curve = placed.select("size", "curve", "first_id", (F.col("position") - 1).alias("at"), "group_size")
     reach = F.greatest(F.ceil(F.col("group_size") * window_share), F.lit(LEAST_WINDOW))
-    chunks = on_curve.join(points.select("first_id", "embedding"), "first_id").select(
-        "size", "curve", F.floor(F.col("at") / CHUNK).alias("chunk"), "first_id", "embedding"
-    )
-    low = F.floor(F.greatest(F.col("at") - reach, F.lit(0)) / CHUNK)
-    high = F.floor(F.least(F.col("at") + reach, F.col("group_size") - 1) / CHUNK)
+    last = F.col("group_size") - 1
+    low, high = (F.floor(at / CHUNK) for at in (F.greatest(F.col("at") - reach, F.lit(0)), F.least(F.col("at") + reach, last)))
     sought = on_curve.join(asked.select(F.col("query_first").alias("first_id")).distinct(), "first_id").join(
         points.select("first_id", "embedding"), "first_id"
-    ).select("size", "curve", F.explode(F.sequence(low, high)).alias("chunk"), F.col("first_id").alias("query_first"), "embedding")
+    ).select("size", "curve", F.floor(F.col("at") / query_block), F.explode(F.sequence(low, high)), "first_id", "embedding")
+    # A chunk goes to each block that has places within a window of it.
+    chunk = F.floor(F.col("at") / CHUNK)
+    before, after = F.greatest(chunk * CHUNK - reach, F.lit(0)), F.least((chunk + 1) * CHUNK - 1 + reach, last)
+    blocks = F.sequence(F.floor(before / query_block), F.floor(after / query_block))
+    chunks = on_curve.join(points.select("first_id", "embedding"), "first_id").select(
+        "size", "curve", F.explode(blocks), chunk, "first_id", "embedding"
+    )
     # New names keep the two sides, which come from one table, apart.
-    sought = sought.toDF("q_size", "q_curve", "q_chunk", "query_first", "embedding")
-    chunks = chunks.toDF("c_size", "c_curve", "c_chunk", "first_id", "embedding")
-    found = sought.groupBy("q_size", "q_curve", "q_chunk").cogroup(chunks.groupBy("c_size", "c_curve", "c_chunk")).applyInArrow(
-        lambda q, c: _nearest_in_chunk(q, c, k + 1), "query_first bigint, first_id bigint"
-    ).distinct()
+    sought = sought.toDF("q_size", "q_curve", "q_block", "q_chunk", "query_first", "embedding")
+    chunks = chunks.toDF("c_size", "c_curve", "c_block", "c_chunk", "first_id", "embedding")
+    found = sought.groupBy("q_size", "q_curve", "q_block", "q_chunk").cogroup(
+        chunks.groupBy("c_size", "c_curve", "c_block", "c_chunk")
+    ).applyInArrow(lambda q, c: _nearest_in_chunk(q, c, k + 1), "query_first bigint, first_id bigint").distinct()
 
     exact = found.join(points.select(F.col("first_id").alias("query_first"), F.col("embedding").alias("q")), "query_first").join(
         points.select("first_id", "ids", "embedding"), "first_id"

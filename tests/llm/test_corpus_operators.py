@@ -174,12 +174,13 @@ def test_main_text_of_pages(spark):
     assert found == {1: "T&t\n\none two\n\n<b>", 2: "", 3: "", 4: "first own text", 5: "second own text"}
 
 
-def test_large_hosts_are_compared_as_a_whole(spark):
+@pytest.mark.parametrize("array_chars", [100_000, page_text.ARRAY_CHARS])
+def test_large_hosts_are_compared_as_a_whole(spark, array_chars):
     # Made-up pages without a declared article. Ten of many share a line.
     line = "This notice stands at the foot of some pages and tells readers of the paper where else its many stories can be found"
     html = [f"<p>story{i} has words{i} of{i} its{i} own{i}</p>" + f"<div>{line}</div>" * (i % 3000 == 0) for i in range(30000)]
     pages = spark.createDataFrame([(i, f"http://large.example/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
-    found = {r.page_id: r.text for r in page_text.extract_pages(pages).collect()}
+    found = {r.page_id: r.text for r in page_text.extract_pages(pages, array_chars).collect()}
     assert found == {i: f"story{i} has words{i} of{i} its{i} own{i}" for i in range(30000)}
 
 
@@ -193,6 +194,75 @@ def test_prose_without_an_article_tag_stays_whole(spark):
     assert {r.page_id: r.text for r in found.collect()} == dict(enumerate(prose))
 
 
+@pytest.mark.parametrize("array_chars", [300, page_text.ARRAY_CHARS])
+def test_repeated_runs_equal_brute_force(spark, array_chars):
+    # Made-up pages of few different words, so that runs overlap, repeat within a page and recur on some pages only.
+    rng = np.random.default_rng(4)
+    passages = [" ".join(f"w{k}" for k in rng.integers(0, 4, n)) for n in (7, 12, 19, 20, 25, 60)]
+    outside = []
+    for i in range(30):
+        own = [" ".join(f"w{k}" for k in rng.integers(0, 4, rng.integers(1, 40))) for _ in range(3)]
+        outside.append([*own, *(p for p in passages if rng.random() < 0.4), own[0] + " " + passages[i % 6]])
+    size, short, pages_with = page_text.RUN_TOKENS, page_text.BLOCK_TOKENS, Counter()
+
+    def runs(blocks):
+        tokens, at = " ".join(blocks).split(), 0
+        yield from ((tuple(tokens[a : a + size]), a) for a in range(len(tokens) - size + 1))
+        for block in blocks:
+            own = tuple(block.split())
+            if short <= len(own) < size:
+                yield own, at
+            at += len(own)
+
+    for blocks in outside:
+        pages_with.update({run for run, _ in runs(blocks)})
+    expected = {}
+    for i, blocks in enumerate(outside):
+        gone = {k for run, a in runs(blocks) if pages_with[run] >= page_text.BOILERPLATE_PAGES for k in range(a, a + len(run))}
+        left, at = [], 0
+        for block in blocks:
+            own = block.split()
+            left.append(" ".join(t for k, t in enumerate(own, at) if k not in gone))
+            at += len(own)
+        expected[i] = "\n\n".join(filter(None, left))
+    rows = [(i, f"http://few.example/{i}", "".join(f"<p>{b}</p>" for b in blocks)) for i, blocks in enumerate(outside)]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), array_chars)
+    assert {r.page_id: r.text for r in found.collect()} == expected
+    assert any(expected[i] != "\n\n".join(blocks) for i, blocks in enumerate(outside))
+
+
+def test_ranks_order_runs_as_sorting_does():
+    tokens = np.random.default_rng(6).integers(0, 3, 500)
+    for length in (1, 5, 8, 20):
+        ranks, runs = page_text.run_ranks(tokens, length), [tuple(tokens[i : i + length]) for i in range(501 - length)]
+        place = {run: k for k, run in enumerate(sorted(set(runs)))}
+        ordered = np.unique(ranks[: len(runs)], return_inverse=True)[1]
+        assert ordered.tolist() == [place[run] for run in runs]
+
+
+def test_neighbours_of_many_vectors(spark):
+    # Made-up vectors around a few hundred centres, more than a window holds, and blocks of queries smaller than the curve.
+    rng = np.random.default_rng(8)
+    vectors = (rng.normal(size=(300, 16))[rng.integers(0, 300, 12_000)] + rng.normal(size=(12_000, 16)) / 4).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    queries = np.arange(0, 12_000, 50)
+    scores = unit[queries] @ unit.T
+    scores[np.arange(len(queries)), queries] = -2
+    nearest = {(int(q), int(i)) for q, row in zip(queries, np.argsort(-scores, axis=1)[:, :5]) for i in row}
+    asked = F.col("vec_id") % 50 == 0
+    found = [rows_of(neighbours.nearest_neighbours(rows, asked, query_block=b), "query_id", "vec_id") for b in (3000, neighbours.QUERY_BLOCK)]
+    assert found[0] == found[1] and len(found[0]) == len(nearest)
+    assert len(nearest & set(found[0])) >= 0.9 * len(nearest)
+
+
+def test_every_task_has_one_bucket(spark):
+    keys = byte_pairs._keys_of_buckets(spark, 50)
+    rows = spark.createDataFrame([(k, i) for i, own in enumerate(keys) for k in own], "place long, bucket int").repartition(50, "place")
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count_distinct("bucket").alias("buckets")).collect()
+    assert len(per_task) == 50 and all(r.buckets == 1 for r in per_task)
+
+
 def test_neighbours_equal_brute_force_on_few_vectors(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(150, 8)).astype(np.float32)
