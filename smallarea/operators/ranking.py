@@ -26,9 +26,9 @@ from smallarea.operators.relational import sum_or_zero
 from smallarea.session import checkpoint_dir, scratch_path
 
 _ROW_BITS = 33
-# Type that sums doubles exactly (up to 18 decimals), independent of summation order.
-EXACT_SUM_TYPE = "decimal(38,18)"
-FRACTION_BUCKETS = 256
+# Fractional parts are summed as two whole numbers of this many bits each, so the order of summation makes no difference.
+_LIMB_BITS = 30
+FRACTION_BUCKETS = 32
 
 
 def ordered_positions(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -78,25 +78,30 @@ def largest_remainder(df: DataFrame, group_cols: Sequence[str], value: str, tie_
     Each row starts at floor(value); the group's target floor(sum + 0.5)
     minus the sum of floors is handed out one unit each to the rows with the
     largest fractional parts, ties to the smaller ``tie_key``, which must be
-    unique within the group. The group sum is taken in decimal, so a total
-    lying on a half is rounded the same way whatever order the partitions are
-    summed in.
+    unique within the group. Fractional parts are summed as whole numbers, so
+    a total lying on a half is rounded the same way whatever order the
+    partitions are summed in.
 
-    Counts of fractional parts in narrow buckets show in which bucket a
-    group's last unit falls, and only the rows of that bucket are sorted. So
+    Counts of fractional parts in buckets show in which bucket a group's last
+    unit falls, and only the rows of that bucket are stored and sorted. So
     ``df`` is read three times and must give the same rows each time.
     """
     whole = F.floor(value).cast("bigint")
     rows = df.withColumn("_frac", F.col(value) - whole).withColumn("_bucket", F.floor(F.col("_frac") * FRACTION_BUCKETS))
+    scaled = F.col("_frac") * (1 << _LIMB_BITS)
+    high = F.floor(scaled)
     counts = rows.groupBy(*group_cols, "_bucket").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(whole).alias("_whole"), F.sum(F.col(value).cast(EXACT_SUM_TYPE)).alias("_sum")
+        F.count(F.lit(1)).alias("_n"), F.sum(high).alias("_high"), F.sum(F.floor((scaled - high) * (1 << _LIMB_BITS))).alias("_low")
     )
     group = Window.partitionBy(*group_cols)
-    units = F.floor(F.sum("_sum").over(group) + F.lit(0.5)).cast("bigint") - F.sum("_whole").over(group)
+    fractions = F.sum("_high").over(group) + F.shiftright(F.sum("_low").over(group), _LIMB_BITS)
+    units = F.shiftright(fractions + F.lit(1 << (_LIMB_BITS - 1)), _LIMB_BITS)
     above = F.sum("_n").over(group.orderBy(F.col("_bucket").desc())) - F.col("_n")
     left = counts.withColumn("_left", units - above).where(F.col("_left").between(1, F.col("_n"))).select(*group_cols, "_bucket", "_left")
     near = rows.join(F.broadcast(left), [*group_cols, "_bucket"]).select(*group_cols, "_frac", tie_key, "_left")
-    ranked = ordered_positions(near, group_cols, [F.col("_frac").desc(), F.col(tie_key).asc()])
+    path = scratch_path(df.sparkSession, "rows-at-the-cut")
+    near.write.parquet(path)
+    ranked = ordered_positions(df.sparkSession.read.parquet(path), group_cols, [F.col("_frac").desc(), F.col(tie_key).asc()])
     last = ranked.where(F.col("position") == F.col("_left")).select(*group_cols, F.col("_frac").alias("_last"), F.col(tie_key).alias("_last_key"))
     gains = (F.col("_frac") > F.col("_last")) | ((F.col("_frac") == F.col("_last")) & (F.col(tie_key) <= F.col("_last_key")))
     rounded = rows.join(F.broadcast(last), list(group_cols), "left").withColumn(out, whole + F.when(gains, F.lit(1)).otherwise(F.lit(0)))

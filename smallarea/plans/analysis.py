@@ -10,14 +10,22 @@ from smallarea.operators import approx, imputation, raking, ranking
 from smallarea.operators import crosswalk as cw
 from smallarea.operators import distribution as dist
 from smallarea.operators import projection as proj
-from smallarea.plans.projection import projection_disaggregation
+from smallarea.plans.projection import area_shares, normalize_projection
 from smallarea.plans.zones import zone_projection
+from smallarea.session import scratch_path
 from smallarea.sources.tables import read_table
 
 
 def integer_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Area projections in whole persons, each group keeping its rounded total."""
-    return ranking.integer_projection(projection_disaggregation(spark, tables_dir))
+    """Area projections in whole persons, each group keeping its rounded total.
+
+    Rounding reads the projections several times, so the regional figures,
+    one row for each year, region, band and sex, are summed up and stored first.
+    """
+    path = scratch_path(spark, "regional-projection")
+    normalize_projection(spark, tables_dir).write.parquet(path)
+    regions = read_table(spark, tables_dir, "health_regions")
+    return ranking.integer_projection(proj.disaggregate(spark.read.parquet(path), area_shares(spark, tables_dir), regions))
 
 
 def zone_integer_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
