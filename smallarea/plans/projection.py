@@ -132,19 +132,21 @@ class ProjectionRun:
 def run_projection_job(
     projection: DataFrame, base: DataFrame, control: DataFrame, regions: DataFrame, out_path: str
 ) -> ProjectionRun:
-    """Split regional projections to areas and write them as CSV with a header.
-
-    Fails naming any required column missing from the projection or base
-    input. The CSV replaces earlier output: Spark's committer publishes it
-    only when the job commits, so a rerun after a stop leaves one complete
-    output. The roll-up of the written area projections against the regional
-    figures is returned for the run log.
+    """Split regional projections to areas and write them as gzipped CSV with a header.
+
+    Every base row is written once for each projected year, so the output is
+    far larger than the input, and much of it repeats. Fails naming any
+    required column missing from the projection or base input. The CSV
+    replaces earlier output: Spark's committer publishes it only when the job
+    commits, so a rerun after a stop leaves one complete output. The roll-up
+    of the written area projections against the regional figures is returned
+    for the run log.
     """
     require_columns(projection, PROJECTION_COLUMNS, "projection input")
     require_columns(base, BASE_COLUMNS, "base population input")
     projected = proj.disaggregate(
         proj.normalize_projection(projection), proj.area_shares(proj.prepare_base(base, regions), control), regions
     )
-    write_csv(projected, out_path)
+    write_csv(projected, out_path, compression="gzip")
     rollup = quality.projection_rollup(read_csv(projected.sparkSession, out_path, projected.schema))
     return ProjectionRun(out_path, [r.asDict() for r in rollup.collect()])

@@ -35,9 +35,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV with a header and no row index, replacing earlier output."""
-    df.write.mode("overwrite").options(**_WRITE).csv(path)
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Write CSV with a header and no row index, replacing earlier output.
+
+    ``compression``, such as ``gzip``, is for tables far larger than their input; readers know it by the file names.
+    """
+    df.write.mode("overwrite").options(**_WRITE, compression=compression).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smallarea.operators import census as cen
+from smallarea.operators import projection as proj
 from smallarea.plans import census as census_plans
 from smallarea.plans import crosswalk as crosswalk_plans
 from smallarea.plans import projection as projection_plans
@@ -75,6 +76,22 @@ def test_projection_job(spark, sf001, tmp_out):
         projection_plans.run_projection_job(args[0], args[1].drop("sex"), *args[2:], tmp_out + "/p3")
 
 
+def test_area_projections_take_little_room(spark, tmp_out):
+    # Made-up figures: 200 areas of one region over 30 years.
+    regions = spark.createDataFrame([("5901", "A", "Region A", True)], "region_code string, region string, region_name string, in_scope boolean")
+    control = spark.createDataFrame([("A", "0-17", "F", 9973)], "region string, age_band string, sex string, control_pop bigint")
+    base = spark.createDataFrame([(f"5901{i:04d}", "0-17", "F", 31 + i % 50) for i in range(200)], "area_id string, age_band string, sex string, pop bigint")
+    years = [(2021 + y, "Region A", "0-17", "F", 10_007 + 13 * y) for y in range(30)]
+    projection = spark.createDataFrame(years, "year int, region_name string, age_label string, sex string, pop bigint")
+    run = projection_plans.run_projection_job(projection, base, control, regions, tmp_out + "/projected")
+    shares = proj.area_shares(proj.prepare_base(base, regions), control)
+    expected = proj.disaggregate(proj.normalize_projection(projection), shares, regions)
+    written = read_csv(spark, run.output_path, expected.schema)
+    assert written.count() == 6000 and written.exceptAll(expected).isEmpty()
+    files = spark.read.format("binaryFile").load(run.output_path).agg(F.sum("length")).first()[0]
+    assert files < 6000 * 40
+
+
 def test_census_pull_job_rejects_unknown_variable(spark, sf001, tmp_out):
     census = read_table(spark, sf001, "census_profile")
     areas = read_table(spark, sf001, "requested_areas")
