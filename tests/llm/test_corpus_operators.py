@@ -240,6 +240,17 @@ def test_ranks_order_runs_as_sorting_does():
         assert ordered.tolist() == [place[run] for run in runs]
 
 
+def test_suffix_array_equals_sorted_suffixes():
+    # Made-up numbers with long repeats; the last one occurs once.
+    rng = np.random.default_rng(7)
+    part = rng.integers(0, 3, 90)
+    for numbers in (np.r_[part, rng.integers(0, 3, 40), part, part, 9], np.r_[np.zeros(70, int), 9], np.array([9])):
+        suffixes = sorted((numbers[i:].tolist(), i) for i in range(len(numbers)))
+        shared = [next(k for k, (x, y) in enumerate(zip(a, b)) if x != y) for (a, _), (b, _) in zip(suffixes, suffixes[1:])]
+        places, found = page_text.suffix_array(numbers)
+        assert places.tolist() == [i for _, i in suffixes] and found.tolist() == [0, *shared]
+
+
 def test_neighbours_of_many_vectors(spark):
     # Made-up vectors around a few hundred centres, more than a window holds, and blocks of queries smaller than the curve.
     rng = np.random.default_rng(8)
